@@ -1,0 +1,107 @@
+"""Joins of a large, possibly skewed frame to a keyed lookup table.
+
+A few trip texts or loads can carry a large share of all child rows (a
+dedicated contract books every receipt to one trip). A plain shuffle join sends
+all rows of such a key to one task. ``lookup_join`` splits them:
+
+- Keys with more than ``hot_rows`` rows on the large side are found by a
+  partial aggregate. At most ``max_hot_keys`` of the heaviest are kept, so the
+  list is small and broadcast with a known bound.
+- A hot key with ``n`` rows is spread over ``ceil(n / hot_rows)`` salts; each
+  large-side row takes a salt from a hash of a unique column (deterministic, so
+  a re-run task produces the same split), and the single lookup row of that
+  key is copied once per salt.
+- NULL keys never match; they bypass the join instead of piling up in the
+  one partition that NULL hashes to.
+
+Every other key joins as usual, and Spark still picks the join strategy
+(broadcast only when its size check passes, else sort-merge, with AQE).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Session settings that tune skew handling on a cluster.
+HOT_ROWS_CONF = "spark.haulbook.hotKeyRows"
+MAX_HOT_KEYS_CONF = "spark.haulbook.maxHotKeys"
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_MAX_HOT_KEYS = 1_000
+
+
+def _setting(df: DataFrame, key: str, default: int) -> int:
+    return int(df.sparkSession.conf.get(key, str(default)))
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
+    """Heaviest non-null keys above ``hot_rows`` rows, with their salt count.
+
+    At most ``max_hot_keys`` rows, so it can be broadcast.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        counts.where(F.col("_rows") > F.lit(hot_rows))
+        .orderBy(F.desc("_rows"), F.col(key))
+        .limit(max_hot_keys)
+        .select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    )
+
+
+def lookup_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_col: str = "src_row",
+    hot_rows: int | None = None,
+    max_hot_keys: int | None = None,
+) -> DataFrame:
+    """Join ``fact`` to ``lookup``, which holds each ``key`` at most once.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Output
+    columns are those of ``fact`` then the other columns of ``lookup``, as
+    with ``fact.join(lookup, key, how)``. ``spread_col`` is a unique column of
+    ``fact`` used to spread hot keys over salts.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type: {how}")
+    hot_rows = hot_rows or _setting(fact, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
+    max_hot_keys = max_hot_keys or _setting(fact, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+
+    present = fact.where(F.col(key).isNotNull())
+    hot = F.broadcast(hot_keys(present, key, hot_rows, max_hot_keys))
+    salted_fact = (
+        present.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(F.col(spread_col)), F.col("_salts").cast("long")).cast("int")
+            ),
+        )
+        .drop("_salts")
+    )
+    salted_lookup = (
+        lookup.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                    F.sequence(F.lit(0), F.col("_salts") - F.lit(1))
+                )
+            ),
+        )
+        .drop("_salts")
+    )
+    joined = salted_fact.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    if how in ("inner", "left_semi"):
+        return joined.select(*fact.columns, *[c for c in joined.columns if c not in fact.columns])
+
+    missing = fact.where(F.col(key).isNull())
+    if how == "left":
+        extra = [f for f in lookup.schema.fields if f.name != key]
+        missing = missing.select(*fact.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        joined = joined.select(*fact.columns, *[f.name for f in extra])
+    else:
+        joined = joined.select(*fact.columns)
+    return joined.unionByName(missing)
