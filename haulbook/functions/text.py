@@ -52,4 +52,4 @@ def money_text(x: Column) -> Column:
 def fold_case_trim(c: Column | str) -> Column:
     """Text without white space at both ends, lower-cased."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))

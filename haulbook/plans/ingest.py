@@ -9,6 +9,7 @@ shuffles Spark can reuse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -22,16 +23,32 @@ from haulbook.sources.sheets import SheetTabs
 TABLE_ORDER = ["loads", "fuel_stops", "expenses"]
 
 
+Stage = Callable[[str, DataFrame], DataFrame]
+
+
+def _no_stage(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 class Ingest:
-    """Lazily built ingest frames for one set of tabs."""
+    """Lazily built ingest frames for one set of tabs.
+
+    ``stage``, when given, is called on the frames that several outputs share
+    (checked loads and the linked child rows) and returns the frame to use in
+    their place. A publishing job passes a function that writes the frame to
+    the run's shared folder and reads it back: each tab is then scanned,
+    typed and joined once, later stages read the written table, and a lost
+    executor costs a re-read instead of a recomputation from the raw tabs.
+    """
 
-    def __init__(self, tabs: SheetTabs):
+    def __init__(self, tabs: SheetTabs, stage: Stage | None = None):
         self.tabs = tabs
+        self._stage = stage or _no_stage
 
     # Typing and validation -------------------------------------------------
     @cached_property
     def checked_loads(self) -> DataFrame:
-        return cleaning.check_loads(self.tabs.loads)
+        return self._stage("checked_loads", cleaning.check_loads(self.tabs.loads))
 
     @cached_property
     def checked_fuel(self) -> DataFrame:
@@ -52,11 +69,11 @@ class Ingest:
 
     @cached_property
     def linked_fuel(self) -> DataFrame:
-        return linking.link_children(self.checked_fuel, self.key_map)
+        return self._stage("linked_fuel", linking.link_children(self.checked_fuel, self.key_map))
 
     @cached_property
     def linked_expenses(self) -> DataFrame:
-        return linking.link_children(self.checked_expenses, self.key_map)
+        return self._stage("linked_expenses", linking.link_children(self.checked_expenses, self.key_map))
 
     # Published tables ------------------------------------------------------
     @cached_property
