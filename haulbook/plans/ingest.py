@@ -41,21 +41,29 @@ class Ingest:
     executor costs a re-read instead of a recomputation from the raw tabs.
     """
 
-    def __init__(self, tabs: SheetTabs, stage: Stage | None = None):
+    def __init__(self, tabs: SheetTabs, stage: Stage | None = None, checked: dict[str, DataFrame] | None = None):
         self.tabs = tabs
         self._stage = stage or _no_stage
+        # Rows typed earlier (by sheet name), used instead of typing the tabs again.
+        self._checked = checked or {}
 
     # Typing and validation -------------------------------------------------
     @cached_property
     def checked_loads(self) -> DataFrame:
+        if LOAD_SHEET in self._checked:
+            return self._checked[LOAD_SHEET]
         return self._stage("checked_loads", cleaning.check_loads(self.tabs.loads))
 
     @cached_property
     def checked_fuel(self) -> DataFrame:
+        if FUEL_SHEET in self._checked:
+            return self._checked[FUEL_SHEET]
         return cleaning.check_fuel_stops(self.tabs.fuel)
 
     @cached_property
     def checked_expenses(self) -> DataFrame:
+        if EXPENSE_SHEET in self._checked:
+            return self._checked[EXPENSE_SHEET]
         return cleaning.check_expenses(self.tabs.expenses)
 
     # Numbering and linking -------------------------------------------------

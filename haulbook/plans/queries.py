@@ -292,3 +292,17 @@ def approx_category_amount_quantiles(spark: SparkSession, sheets_dir: str) -> Da
 def approx_active_lanes_by_month(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Approximate distinct lanes and destinations per month."""
     return approx.approx_active_lanes_by_month(ingest_of(spark, sheets_dir).loads)
+
+
+# Models -------------------------------------------------------------------------
+
+
+def trip_loss_model(spark: SparkSession, sheets_dir: str) -> DataFrame:
+    """Held-out predictions of which loads lose money, from lane, date, miles and revenue.
+
+    Trains on the earlier 80% of load dates and scores the later loads.
+    """
+    from haulbook.models.trip_loss import held_out_predictions
+
+    predictions, _ = held_out_predictions(_profit(ingest_of(spark, sheets_dir)))
+    return predictions
