@@ -5,9 +5,11 @@ from haulbook.functions.parse import (
     blank_to_null,
     is_blank,
     longer_than,
-    parse_date,
-    parse_decimal,
-    parse_flag,
+    date_value,
+    failed,
+    flag_value,
+    rounded_decimal,
+    within,
 )
 from haulbook.functions.text import (
     fold_case_trim,
@@ -28,9 +30,11 @@ __all__ = [
     "money",
     "money_text",
     "month_of",
-    "parse_date",
-    "parse_decimal",
-    "parse_flag",
+    "date_value",
+    "failed",
+    "flag_value",
+    "rounded_decimal",
+    "within",
     "ratio",
     "round2_half_even",
     "trip_key",

@@ -1,10 +1,11 @@
 """Column expressions that turn sheet text into typed values.
 
 Every parser is a plain Spark expression, so it runs inside whole-stage
-codegen. A parser returns a pair ``(value, failed)``: ``value`` is the typed
-value or NULL, and ``failed`` is true exactly when the cell was non-blank but
-could not be read. Blank means NULL or the empty string; text is never
-trimmed, so ``' 2024-05-06'`` fails.
+codegen. A parser gives the typed value or NULL; ``failed`` then tells a
+non-blank cell that could not be read from a blank one. Callers compute the
+values in one projection and the checks in the next, so each cell is parsed
+once. Blank means NULL or the empty string; text is never trimmed, so
+``' 2024-05-06'`` fails.
 """
 
 from __future__ import annotations
@@ -50,43 +51,47 @@ def all_blank(cols: list[str]) -> Column:
     return cond
 
 
-def parse_date(c: Column | str) -> tuple[Column, Column]:
-    """Parse ``yyyy-M-d`` or ``M/d/yyyy`` text naming a real calendar day."""
+def date_value(c: Column | str) -> Column:
+    """``yyyy-M-d`` or ``M/d/yyyy`` text naming a real calendar day, else NULL."""
     c = _col(c)
-    value = F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, ISO_DATE_FORMAT)).when(
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, ISO_DATE_FORMAT)).when(
         c.rlike(US_DATE_PATTERN), F.try_to_date(c, US_DATE_FORMAT)
     )
-    return value, ~is_blank(c) & value.isNull()
 
 
-def parse_decimal(c: Column | str, scale: int, limit: int | Decimal, out_type: T.DataType) -> tuple[Column, Column]:
-    """Parse plain decimal text, rounded half up (away from zero) to ``scale``.
+def rounded_decimal(c: Column | str, scale: int) -> Column:
+    """Plain decimal text rounded half up (away from zero) to ``scale``, else NULL.
 
     Rounding half up depends only on the first dropped digit, so the fraction
     is cut to ``scale + 1`` digits before the exact decimal cast; this keeps
-    long fractions such as ``1.0049999999`` from being rounded twice. A value
-    whose absolute size after rounding reaches ``limit`` fails, as does text
-    of any other form (``$1,200``, ``2h``, ``1.``).
+    long fractions such as ``1.0049999999`` from being rounded twice. Text of
+    any other form (``$1,200``, ``2h``, ``1.``) gives NULL.
     """
     c = _col(c)
-    well_formed = c.rlike(NUMBER_PATTERN)
     kept = F.regexp_extract(c, r"^-?[0-9]+(\.[0-9]{0,%d})?" % (scale + 1), 0)
-    rounded = F.round(kept.try_cast(T.DecimalType(38, scale + 1)), scale)
-    in_range = F.abs(rounded) < F.lit(Decimal(limit)).cast(T.DecimalType(38, 0))
-    value = F.when(well_formed & in_range, rounded.cast(out_type))
-    return value, ~is_blank(c) & value.isNull()
+    return F.when(c.rlike(NUMBER_PATTERN), F.round(kept.try_cast(T.DecimalType(38, scale + 1)), scale))
 
 
-def parse_flag(c: Column | str) -> tuple[Column, Column]:
-    """Parse a yes/no cell. Blank reads as false; unknown words fail."""
+def within(rounded: Column | str, limit: int | Decimal, out_type: T.DataType) -> Column:
+    """The rounded value as ``out_type`` when its magnitude is below ``limit``, else NULL."""
+    r = _col(rounded)
+    return F.when(F.abs(r) < F.lit(Decimal(limit)).cast(T.DecimalType(38, 0)), r.cast(out_type))
+
+
+def flag_value(c: Column | str) -> Column:
+    """A yes/no cell: blank reads as false; unknown words give NULL."""
     c = _col(c)
     word = F.lower(c)
-    value = (
+    return (
         F.when(is_blank(c), F.lit(False))
         .when(word.isin(TRUE_WORDS), F.lit(True))
         .when(word.isin(FALSE_WORDS), F.lit(False))
     )
-    return value, value.isNull()
+
+
+def failed(raw: Column | str, value: Column | str) -> Column:
+    """True when a non-blank cell gave no value."""
+    return ~is_blank(raw) & _col(value).isNull()
 
 
 def longer_than(c: Column | str, n: int) -> Column:

@@ -24,11 +24,13 @@ from pyspark.sql import types as T
 from haulbook.functions.parse import (
     all_blank,
     blank_to_null,
+    date_value,
+    failed,
+    flag_value,
     is_blank,
     longer_than,
-    parse_date,
-    parse_decimal,
-    parse_flag,
+    rounded_decimal,
+    within,
 )
 from haulbook.schema import (
     CATEGORY_MAX_CHARS,
@@ -53,6 +55,21 @@ PROBLEM_TYPE = T.ArrayType(
 )
 
 
+LOAD_COLUMNS = [
+    "load_date",
+    "pickup_location",
+    "dropoff_location",
+    "total_miles",
+    "revenue",
+    "is_drop_and_hook",
+    "wait_time_hours",
+    "notes",
+]
+FUEL_COLUMNS = ["stop_date", "gallons", "total_cost", "location", "notes"]
+EXPENSE_COLUMNS = ["expense_date", "category", "amount", "description", "notes"]
+
+
+
 def _problem(cond: Column, column: str, rule: str) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
 
@@ -73,36 +90,39 @@ def _raw_rows(sheet_df: DataFrame, sheet: str) -> DataFrame:
 def check_loads(load_sheet: DataFrame) -> DataFrame:
     """Typed loads with their parse and rule problems."""
     rows = _raw_rows(load_sheet, LOAD_SHEET)
-    load_date, bad_date = parse_date("raw_load_date")
-    miles, bad_miles = parse_decimal("raw_total_miles", 0, MILES_LIMIT, T.IntegerType())
-    revenue, bad_revenue = parse_decimal("raw_revenue", 2, MONEY_LIMIT, MONEY)
-    flag, bad_flag = parse_flag("raw_is_drop_and_hook")
-    wait, bad_wait = parse_decimal("raw_wait_time_hours", 2, WAIT_LIMIT, WAIT_HOURS)
-    wait = F.when(is_blank("raw_wait_time_hours"), F.lit(0).cast(WAIT_HOURS)).otherwise(wait)
-    pickup = blank_to_null("raw_pickup_location")
-    dropoff = blank_to_null("raw_dropoff_location")
-    typed = rows.select(
+    # Each cell is parsed once here; the checks below read the parsed columns.
+    parsed = rows.select(
         "*",
-        load_date.alias("load_date"),
-        pickup.alias("pickup_location"),
-        dropoff.alias("dropoff_location"),
-        miles.alias("total_miles"),
-        revenue.alias("revenue"),
-        flag.alias("is_drop_and_hook"),
-        wait.alias("wait_time_hours"),
+        date_value("raw_load_date").alias("load_date"),
+        blank_to_null("raw_pickup_location").alias("pickup_location"),
+        blank_to_null("raw_dropoff_location").alias("dropoff_location"),
+        rounded_decimal("raw_total_miles", 0).alias("_miles"),
+        rounded_decimal("raw_revenue", 2).alias("_revenue"),
+        flag_value("raw_is_drop_and_hook").alias("is_drop_and_hook"),
+        rounded_decimal("raw_wait_time_hours", 2).alias("_wait"),
         blank_to_null("raw_notes").alias("notes"),
+    )
+    typed = parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_")],
+        within("_miles", MILES_LIMIT, T.IntegerType()).alias("total_miles"),
+        within("_revenue", MONEY_LIMIT, MONEY).alias("revenue"),
+        F.when(is_blank("raw_wait_time_hours"), F.lit(0).cast(WAIT_HOURS))
+        .otherwise(within("_wait", WAIT_LIMIT, WAIT_HOURS))
+        .alias("wait_time_hours"),
+    )
+    return typed.select(
+        "src_row",
+        *["raw_" + c for c in SHEET_COLUMNS[LOAD_SHEET]],
+        *LOAD_COLUMNS,
         _problems(
             [
-                _problem(bad_date, "load_date", "parse"),
-                _problem(bad_miles, "total_miles", "parse"),
-                _problem(bad_revenue, "revenue", "parse"),
-                _problem(bad_flag, "is_drop_and_hook", "parse"),
-                _problem(bad_wait, "wait_time_hours", "parse"),
+                _problem(failed("raw_load_date", "load_date"), "load_date", "parse"),
+                _problem(failed("raw_total_miles", "total_miles"), "total_miles", "parse"),
+                _problem(failed("raw_revenue", "revenue"), "revenue", "parse"),
+                _problem(F.col("is_drop_and_hook").isNull(), "is_drop_and_hook", "parse"),
+                _problem(F.col("wait_time_hours").isNull(), "wait_time_hours", "parse"),
             ]
         ).alias("parse_problems"),
-    )
-    return typed.withColumn(
-        "rule_problems",
         _problems(
             [
                 _problem(is_blank("raw_load_date"), "load_date", "required"),
@@ -112,34 +132,39 @@ def check_loads(load_sheet: DataFrame) -> DataFrame:
                 _problem(longer_than("pickup_location", LOCATION_MAX_CHARS), "pickup_location", "length"),
                 _problem(longer_than("dropoff_location", LOCATION_MAX_CHARS), "dropoff_location", "length"),
             ]
-        ),
+        ).alias("rule_problems"),
     )
 
 
 def check_fuel_stops(fuel_sheet: DataFrame) -> DataFrame:
     """Typed fuel purchases with their parse and rule problems."""
     rows = _raw_rows(fuel_sheet, FUEL_SHEET)
-    stop_date, bad_date = parse_date("raw_stop_date")
-    gallons, bad_gallons = parse_decimal("raw_gallons", 3, GALLONS_LIMIT, GALLONS)
-    cost, bad_cost = parse_decimal("raw_total_cost", 2, MONEY_LIMIT, MONEY)
-    typed = rows.select(
+    parsed = rows.select(
         "*",
         blank_to_null("raw_trip").alias("trip"),
-        stop_date.alias("stop_date"),
-        gallons.alias("gallons"),
-        cost.alias("total_cost"),
+        date_value("raw_stop_date").alias("stop_date"),
+        rounded_decimal("raw_gallons", 3).alias("_gallons"),
+        rounded_decimal("raw_total_cost", 2).alias("_cost"),
         blank_to_null("raw_location").alias("location"),
         blank_to_null("raw_notes").alias("notes"),
+    )
+    typed = parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_")],
+        within("_gallons", GALLONS_LIMIT, GALLONS).alias("gallons"),
+        within("_cost", MONEY_LIMIT, MONEY).alias("total_cost"),
+    )
+    return typed.select(
+        "src_row",
+        *["raw_" + c for c in SHEET_COLUMNS[FUEL_SHEET]],
+        "trip",
+        *FUEL_COLUMNS,
         _problems(
             [
-                _problem(bad_date, "stop_date", "parse"),
-                _problem(bad_gallons, "gallons", "parse"),
-                _problem(bad_cost, "total_cost", "parse"),
+                _problem(failed("raw_stop_date", "stop_date"), "stop_date", "parse"),
+                _problem(failed("raw_gallons", "gallons"), "gallons", "parse"),
+                _problem(failed("raw_total_cost", "total_cost"), "total_cost", "parse"),
             ]
         ).alias("parse_problems"),
-    )
-    return typed.withColumn(
-        "rule_problems",
         _problems(
             [
                 _problem(is_blank("raw_stop_date"), "stop_date", "required"),
@@ -149,32 +174,37 @@ def check_fuel_stops(fuel_sheet: DataFrame) -> DataFrame:
                 _problem(F.col("total_cost") <= 0, "total_cost", "positive"),
                 _problem(longer_than("location", LOCATION_MAX_CHARS), "location", "length"),
             ]
-        ),
+        ).alias("rule_problems"),
     )
 
 
 def check_expenses(expense_sheet: DataFrame) -> DataFrame:
     """Typed receipts with their parse and rule problems."""
     rows = _raw_rows(expense_sheet, EXPENSE_SHEET)
-    expense_date, bad_date = parse_date("raw_expense_date")
-    amount, bad_amount = parse_decimal("raw_amount", 2, MONEY_LIMIT, MONEY)
-    typed = rows.select(
+    parsed = rows.select(
         "*",
         blank_to_null("raw_trip").alias("trip"),
-        expense_date.alias("expense_date"),
+        date_value("raw_expense_date").alias("expense_date"),
         blank_to_null("raw_category").alias("category"),
-        amount.alias("amount"),
+        rounded_decimal("raw_amount", 2).alias("_amount"),
         blank_to_null("raw_description").alias("description"),
         blank_to_null("raw_notes").alias("notes"),
+    )
+    typed = parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_")],
+        within("_amount", MONEY_LIMIT, MONEY).alias("amount"),
+    )
+    return typed.select(
+        "src_row",
+        *["raw_" + c for c in SHEET_COLUMNS[EXPENSE_SHEET]],
+        "trip",
+        *EXPENSE_COLUMNS,
         _problems(
             [
-                _problem(bad_date, "expense_date", "parse"),
-                _problem(bad_amount, "amount", "parse"),
+                _problem(failed("raw_expense_date", "expense_date"), "expense_date", "parse"),
+                _problem(failed("raw_amount", "amount"), "amount", "parse"),
             ]
         ).alias("parse_problems"),
-    )
-    return typed.withColumn(
-        "rule_problems",
         _problems(
             [
                 _problem(is_blank("raw_expense_date"), "expense_date", "required"),
@@ -183,7 +213,7 @@ def check_expenses(expense_sheet: DataFrame) -> DataFrame:
                 _problem(is_blank("raw_amount"), "amount", "required"),
                 _problem(F.col("amount") < 0, "amount", "non_negative"),
             ]
-        ),
+        ).alias("rule_problems"),
     )
 
 
@@ -195,20 +225,6 @@ def with_flags(checked: DataFrame) -> DataFrame:
     )
 
 
-LOAD_COLUMNS = [
-    "load_date",
-    "pickup_location",
-    "dropoff_location",
-    "total_miles",
-    "revenue",
-    "is_drop_and_hook",
-    "wait_time_hours",
-    "notes",
-]
-FUEL_COLUMNS = ["stop_date", "gallons", "total_cost", "location", "notes"]
-EXPENSE_COLUMNS = ["expense_date", "category", "amount", "description", "notes"]
-
-
 def clean_loads(load_sheet: DataFrame) -> DataFrame:
     """Every non-blank loads row, typed, with ``parse_ok`` and ``valid``.
 

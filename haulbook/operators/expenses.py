@@ -65,18 +65,25 @@ def category_share(monthly: DataFrame) -> DataFrame:
     )
 
 
-def expense_details(expenses: DataFrame, loads: DataFrame) -> DataFrame:
+def expense_details(expenses: DataFrame, loads: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Each receipt with its load's date and destination; chronological.
 
     The join looks each receipt's load up by ``load_id``; a load that carries
-    a large share of all receipts is spread over several tasks.
+    a large share of all receipts is spread over several tasks. ``max_rows``
+    optionally bounds the receipts (see ``lookup_join``).
     """
-    return order_details(_details(expenses, loads))
+    return order_details(_details(expenses, loads, max_rows))
 
 
-def _details(expenses: DataFrame, loads: DataFrame) -> DataFrame:
+def _row_order(expenses: DataFrame) -> str:
+    """The expense id, or the sheet row for matched rows not yet numbered (same order)."""
+    return "expense_id" if "expense_id" in expenses.columns else "src_row"
+
+
+def _details(expenses: DataFrame, loads: DataFrame, max_rows: int | None = None) -> DataFrame:
     lookup = loads.select("load_id", "load_date", "dropoff_location")
-    joined = lookup_join(expenses, lookup, "load_id", how="inner", spread_col="expense_id")
+    order = _row_order(expenses)
+    joined = lookup_join(expenses, lookup, "load_id", how="inner", spread_col=order, max_fact_rows=max_rows)
     return joined.select(
         "load_id",
         "load_date",
@@ -86,12 +93,12 @@ def _details(expenses: DataFrame, loads: DataFrame) -> DataFrame:
         "amount",
         F.col("description").alias("item_description"),
         F.col("notes").alias("reason_for_expense"),
-        "expense_id",
+        F.col(order).alias("_row"),
     )
 
 
 def order_details(details: DataFrame) -> DataFrame:
-    return details.orderBy("load_date", "expense_date", "expense_id").drop("expense_id")
+    return details.orderBy("load_date", "expense_date", "_row").drop("_row")
 
 
 def trip_expense_breakdown(
@@ -138,12 +145,30 @@ def load_expense_drilldown(expenses: DataFrame, loads: DataFrame, load_id: DataF
     example the load a trip key maps to).
     """
     if isinstance(load_id, DataFrame):
-        ids = load_id.select(F.col(load_id.columns[0]).cast("bigint").alias("load_id"))
-        picked = expenses.join(F.broadcast(ids.limit(1)), "load_id", "left_semi")
+        ids = F.broadcast(load_id.select(F.col(load_id.columns[0]).cast("bigint").alias("load_id")).limit(1))
     else:
-        picked = expenses.where(F.col("load_id") == F.lit(int(load_id)))
-    details = _details(picked, loads)
-    return details.orderBy("expense_date", "expense_id").drop("expense_id")
+        ids = F.broadcast(loads.sparkSession.range(1).select(F.lit(int(load_id)).cast("bigint").alias("load_id")))
+    # One load: its single row is broadcast and every receipt streams past it,
+    # however many receipts the load has.
+    the_load = loads.join(ids, "load_id", "left_semi").select("load_id", "load_date", "dropoff_location")
+    order = _row_order(expenses)
+    return (
+        expenses.join(ids, "load_id", "left_semi")
+        .join(F.broadcast(the_load), "load_id")
+        .select(
+            "load_id",
+            "load_date",
+            "dropoff_location",
+            "expense_date",
+            "category",
+            "amount",
+            F.col("description").alias("item_description"),
+            F.col("notes").alias("reason_for_expense"),
+            F.col(order).alias("_row"),
+        )
+        .orderBy("expense_date", "_row")
+        .drop("_row")
+    )
 
 
 def route_expense_mix(expenses: DataFrame, loads: DataFrame) -> DataFrame:

@@ -48,6 +48,20 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> DataF
     )
 
 
+def _plain_join(fact: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """The same join without salting, NULL keys still routed around it."""
+    present = fact.where(F.col(key).isNotNull())
+    joined = present.join(lookup, key, how)
+    extra = [f for f in lookup.schema.fields if f.name != key]
+    if how in ("inner", "left_semi"):
+        return joined.select(*fact.columns, *[c for c in joined.columns if c not in fact.columns])
+    missing = fact.where(F.col(key).isNull())
+    if how == "left":
+        missing = missing.select(*fact.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        return joined.select(*fact.columns, *[f.name for f in extra]).unionByName(missing)
+    return joined.select(*fact.columns).unionByName(missing)
+
+
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,
@@ -56,18 +70,24 @@ def lookup_join(
     spread_col: str = "src_row",
     hot_rows: int | None = None,
     max_hot_keys: int | None = None,
+    max_fact_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``lookup``, which holds each ``key`` at most once.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Output
     columns are those of ``fact`` then the other columns of ``lookup``, as
     with ``fact.join(lookup, key, how)``. ``spread_col`` is a unique column of
-    ``fact`` used to spread hot keys over salts.
+    ``fact`` used to spread hot keys over salts. ``max_fact_rows``, when known
+    (for example the row count of the table ``fact`` was read from), bounds
+    the rows of ``fact``: at or below ``hot_rows`` no key can be hot, and the
+    search for hot keys is skipped.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     hot_rows = hot_rows or _setting(fact, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
     max_hot_keys = max_hot_keys or _setting(fact, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+    if max_fact_rows is not None and max_fact_rows <= hot_rows:
+        return _plain_join(fact, lookup, key, how)
 
     present = fact.where(F.col(key).isNotNull())
     hot = F.broadcast(hot_keys(present, key, hot_rows, max_hot_keys))

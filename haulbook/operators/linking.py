@@ -49,17 +49,28 @@ def trip_key_map(numbered_loads: DataFrame) -> DataFrame:
     )
 
 
-def link_children(checked_children: DataFrame, key_map: DataFrame) -> DataFrame:
+def link_children(checked_children: DataFrame, key_map: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Checked child rows with ``load_id`` of their trip, NULL when it matches no load.
 
-    Adds ``parse_ok`` and ``valid``. A NULL trip never matches.
+    Adds ``parse_ok`` and ``valid``. A NULL trip never matches. ``max_rows``
+    bounds the rows of the tab, which lets the join skip its hot-key search
+    on tabs too small to have one.
     """
     lookup = key_map.select("trip", "load_id")
-    return with_flags(lookup_join(checked_children, lookup, "trip", how="left"))
+    return with_flags(lookup_join(checked_children, lookup, "trip", how="left", max_fact_rows=max_rows))
+
+
+def matched_rows(linked: DataFrame, columns: list[str]) -> DataFrame:
+    """Valid child rows that found their load, with ``src_row`` and no new id.
+
+    Reports that only sum or list child rows use these: ``src_row`` orders
+    them exactly as the published id does, and no numbering pass is needed.
+    """
+    return linked.where(F.col("valid") & F.col("load_id").isNotNull()).select("src_row", "load_id", *columns)
 
 
 def _resolve(linked: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    matched = linked.where(F.col("valid") & F.col("load_id").isNotNull()).select("src_row", "load_id", *columns)
+    matched = matched_rows(linked, columns)
     return dense_ids(matched, "src_row", id_col).select(id_col, "load_id", *columns)
 
 

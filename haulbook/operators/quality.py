@@ -87,7 +87,7 @@ def violation_counts(violations: DataFrame) -> DataFrame:
 
 
 def child_date_anomalies(
-    loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame, max_days: int = 30
+    loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame, max_days: int = 30, max_rows: int | None = None
 ) -> DataFrame:
     """Fuel and expense rows dated before their load or more than ``max_days`` after it."""
     children = fuel_stops.select(
@@ -105,7 +105,7 @@ def child_date_anomalies(
     )
     children = children.withColumn("_spread", F.xxhash64("table_name", "row_id"))
     dates = loads.select("load_id", "load_date")
-    joined = lookup_join(children, dates, "load_id", how="inner", spread_col="_spread")
+    joined = lookup_join(children, dates, "load_id", how="inner", spread_col="_spread", max_fact_rows=max_rows)
     days = F.datediff(F.col("child_date"), F.col("load_date"))
     return joined.select(
         "table_name", "row_id", "load_id", "load_date", "child_date", days.cast("int").alias("days_after")

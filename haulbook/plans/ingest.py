@@ -69,7 +69,7 @@ class Ingest:
     # Numbering and linking -------------------------------------------------
     @cached_property
     def numbered_loads(self) -> DataFrame:
-        return linking.number_loads(self.checked_loads)
+        return self._stage("numbered_loads", linking.number_loads(self.checked_loads))
 
     @cached_property
     def key_map(self) -> DataFrame:
@@ -77,11 +77,28 @@ class Ingest:
 
     @cached_property
     def linked_fuel(self) -> DataFrame:
-        return self._stage("linked_fuel", linking.link_children(self.checked_fuel, self.key_map))
+        linked = linking.link_children(self.checked_fuel, self.key_map, self.tab_rows(FUEL_SHEET))
+        return self._stage("linked_fuel", linked)
 
     @cached_property
     def linked_expenses(self) -> DataFrame:
-        return self._stage("linked_expenses", linking.link_children(self.checked_expenses, self.key_map))
+        linked = linking.link_children(self.checked_expenses, self.key_map, self.tab_rows(EXPENSE_SHEET))
+        return self._stage("linked_expenses", linked)
+
+    def tab_rows(self, sheet: str) -> int | None:
+        """Rows of a raw tab (an upper bound on its typed rows), when read from a table."""
+        if sheet in self._checked or self.tabs is None:
+            return None
+        return self.tabs.by_name()[sheet].count()
+
+    # Matched child rows without ids, for reports -------------------------------
+    @cached_property
+    def fuel_rows(self) -> DataFrame:
+        return linking.matched_rows(self.linked_fuel, cleaning.FUEL_COLUMNS)
+
+    @cached_property
+    def expense_rows(self) -> DataFrame:
+        return linking.matched_rows(self.linked_expenses, cleaning.EXPENSE_COLUMNS)
 
     # Published tables ------------------------------------------------------
     @cached_property

@@ -26,7 +26,7 @@ def ingest_of(spark: SparkSession, sheets_dir: str) -> Ingest:
 
 
 def _profit(ing: Ingest, mode: str = profitability.EXACT) -> DataFrame:
-    return profitability.load_profitability(ing.loads, ing.fuel_stops, ing.expenses, cost_mode=mode)
+    return profitability.load_profitability(ing.loads, ing.fuel_rows, ing.expense_rows, cost_mode=mode)
 
 
 # Ingest ---------------------------------------------------------------------
@@ -88,7 +88,7 @@ def ingest_summary(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def per_load_child_totals(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Per-load counts and sums of fuel purchases and receipts."""
     ing = ingest_of(spark, sheets_dir)
-    return profitability.per_load_child_totals(ing.loads, ing.fuel_stops, ing.expenses)
+    return profitability.per_load_child_totals(ing.loads, ing.fuel_rows, ing.expense_rows)
 
 
 def load_profitability(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -140,13 +140,13 @@ def route_monthly_profit(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def fanout_inflation(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Loads whose cost the multiplied report overstates."""
     ing = ingest_of(spark, sheets_dir)
-    return profitability.fanout_inflation(ing.loads, ing.fuel_stops, ing.expenses)
+    return profitability.fanout_inflation(ing.loads, ing.fuel_rows, ing.expense_rows)
 
 
 def childless_loads(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Loads without fuel purchases, receipts or both."""
     ing = ingest_of(spark, sheets_dir)
-    return profitability.childless_loads(ing.loads, ing.fuel_stops, ing.expenses)
+    return profitability.childless_loads(ing.loads, ing.fuel_rows, ing.expense_rows)
 
 
 # Expenses and fuel --------------------------------------------------------------
@@ -154,29 +154,29 @@ def childless_loads(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def monthly_expenses(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Spending per receipt month and category."""
-    return expenses.monthly_expenses(ingest_of(spark, sheets_dir).expenses)
+    return expenses.monthly_expenses(ingest_of(spark, sheets_dir).expense_rows)
 
 
 def category_share(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """All-time spending per category and its share of the total."""
-    return expenses.category_share(expenses.monthly_expenses(ingest_of(spark, sheets_dir).expenses))
+    return expenses.category_share(expenses.monthly_expenses(ingest_of(spark, sheets_dir).expense_rows))
 
 
 def category_spend(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """All-time Food and Maintenance totals."""
-    return expenses.category_spend(expenses.monthly_expenses(ingest_of(spark, sheets_dir).expenses))
+    return expenses.category_spend(expenses.monthly_expenses(ingest_of(spark, sheets_dir).expense_rows))
 
 
 def expense_details(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Every receipt with its load's date and destination, in chronological order."""
     ing = ingest_of(spark, sheets_dir)
-    return expenses.expense_details(ing.expenses, ing.loads)
+    return expenses.expense_details(ing.expense_rows, ing.loads, ing.tab_rows("expense_sheet"))
 
 
 def trip_expense_breakdown(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Category totals of the trips to the default destination on the default date."""
     ing = ingest_of(spark, sheets_dir)
-    return expenses.trip_expense_breakdown(ing.expenses, ing.loads)
+    return expenses.trip_expense_breakdown(ing.expense_rows, ing.loads)
 
 
 # The trip whose receipts the drill-down shows unless told otherwise.
@@ -187,23 +187,23 @@ def load_expense_drilldown(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """All receipts of the load that receives the default trip's children."""
     ing = ingest_of(spark, sheets_dir)
     chosen = ing.key_map.where(F.col("trip") == F.lit(DRILLDOWN_TRIP)).select("load_id")
-    return expenses.load_expense_drilldown(ing.expenses, ing.loads, chosen)
+    return expenses.load_expense_drilldown(ing.expense_rows, ing.loads, chosen)
 
 
 def route_expense_mix(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Non-fuel spending per lane and category."""
     ing = ingest_of(spark, sheets_dir)
-    return expenses.route_expense_mix(ing.expenses, ing.loads)
+    return expenses.route_expense_mix(ing.expense_rows, ing.loads)
 
 
 def fuel_price_by_month(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Gallons, spend and price per gallon per purchase month."""
-    return expenses.fuel_price_by_month(ingest_of(spark, sheets_dir).fuel_stops)
+    return expenses.fuel_price_by_month(ingest_of(spark, sheets_dir).fuel_rows)
 
 
 def fuel_price_by_location(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Price per gallon at each purchase location; dearest first."""
-    return expenses.fuel_price_by_location(ingest_of(spark, sheets_dir).fuel_stops)
+    return expenses.fuel_price_by_location(ingest_of(spark, sheets_dir).fuel_rows)
 
 
 # Comparison and findings ---------------------------------------------------------
@@ -218,7 +218,7 @@ def trip_expense_coverage(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Expense rows of each representative trip."""
     ing = ingest_of(spark, sheets_dir)
     picks = comparison.representative_trips(_profit(ing))
-    details = expenses._details(ing.expenses, ing.loads)
+    details = expenses._details(ing.expense_rows, ing.loads, ing.tab_rows("expense_sheet"))
     return comparison.trip_expense_coverage(picks, details)
 
 
@@ -235,7 +235,7 @@ def loss_diagnosis(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def insights(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Findings as sentences with their figures."""
     ing = ingest_of(spark, sheets_dir)
-    spend = expenses.category_spend(expenses.monthly_expenses(ing.expenses))
+    spend = expenses.category_spend(expenses.monthly_expenses(ing.expense_rows))
     return comparison.insights(_profit(ing), spend)
 
 
@@ -251,7 +251,7 @@ def duplicate_child_entries(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def trip_key_collisions(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Loads sharing a trip key, the winner and its linked children."""
     ing = ingest_of(spark, sheets_dir)
-    return quality.trip_key_collisions(ing.numbered_loads, ing.key_map, ing.fuel_stops, ing.expenses)
+    return quality.trip_key_collisions(ing.numbered_loads, ing.key_map, ing.fuel_rows, ing.expense_rows)
 
 
 def unmatched_trip_texts(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -268,12 +268,13 @@ def violation_counts(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def child_date_anomalies(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Children dated before their load or over 30 days after it."""
     ing = ingest_of(spark, sheets_dir)
-    return quality.child_date_anomalies(ing.loads, ing.fuel_stops, ing.expenses, max_days=30)
+    bound = ing.tab_rows("fuel_sheet") + ing.tab_rows("expense_sheet")
+    return quality.child_date_anomalies(ing.loads, ing.fuel_stops, ing.expenses, max_days=30, max_rows=bound)
 
 
 def category_spellings(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Categories typed in several ways."""
-    return quality.category_spellings(ingest_of(spark, sheets_dir).expenses)
+    return quality.category_spellings(ingest_of(spark, sheets_dir).expense_rows)
 
 
 # Approximate -------------------------------------------------------------------
@@ -286,7 +287,7 @@ def approx_route_profit_quantiles(spark: SparkSession, sheets_dir: str) -> DataF
 
 def approx_category_amount_quantiles(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Approximate median and 90th percentile receipt per category."""
-    return approx.approx_category_amount_quantiles(ingest_of(spark, sheets_dir).expenses)
+    return approx.approx_category_amount_quantiles(ingest_of(spark, sheets_dir).expense_rows)
 
 
 def approx_active_lanes_by_month(spark: SparkSession, sheets_dir: str) -> DataFrame:

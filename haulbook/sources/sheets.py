@@ -41,9 +41,25 @@ def sheet_path(directory: str, sheet: str) -> str:
     return os.path.join(directory, f"{sheet}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a tab at least one split per core.
+
+    A tab exported as one small file arrives as one or two splits, and typing
+    every cell would then run in one task. Such a tab is hashed on its unique
+    sheet row over the cluster's cores and kept cached, so that filters on
+    typed values are applied after the spread rather than pushed back into the
+    single scan task. A tab that already has that many splits (any large
+    input) is read as it is, with no extra shuffle and no cache.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "src_row").cache()
+    return df
+
+
 def read_sheet(spark: SparkSession, directory: str, sheet: str) -> DataFrame:
     """One tab stored as Parquet at ``<directory>/<sheet>.parquet``."""
-    return as_sheet(spark.read.parquet(sheet_path(directory, sheet)), sheet)
+    return spread(as_sheet(spark.read.parquet(sheet_path(directory, sheet)), sheet))
 
 
 def read_sheets(spark: SparkSession, directory: str) -> SheetTabs:

@@ -45,3 +45,16 @@ def test_matches_reference_sql(spark, request, name, sample):
     sheets_dir = request.getfixturevalue(sample)
     result = _query(name)(spark, sheets_dir)
     assert_same(result, sheets_dir, reference_sql(name), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize(
+    "name", ["resolve_expenses", "orphan_rows", "expense_details", "constraint_violations", "child_date_anomalies"]
+)
+def test_hot_key_salting_keeps_results(spark, odd_dir, name):
+    """With a tiny hot-key threshold every frequent trip text and load is salted; results stay exact."""
+    spark.conf.set("spark.haulbook.hotKeyRows", "20")
+    try:
+        result = _query(name)(spark, odd_dir)
+        assert_same(result, odd_dir, reference_sql(name), ordered=name in ORDERED)
+    finally:
+        spark.conf.unset("spark.haulbook.hotKeyRows")
