@@ -75,7 +75,9 @@ def rounded_decimal(c: Column | str, scale: int) -> Column:
 def within(rounded: Column | str, limit: int | Decimal, out_type: T.DataType) -> Column:
     """The rounded value as ``out_type`` when its magnitude is below ``limit``, else NULL."""
     r = _col(rounded)
-    return F.when(F.abs(r) < F.lit(Decimal(limit)).cast(T.DecimalType(38, 0)), r.cast(out_type))
+    # The limit stays a narrow literal: against a decimal(38,0) the comparison
+    # would widen both sides to scale 0 and round 99.99 up to 100.
+    return F.when(F.abs(r) < F.lit(Decimal(limit)), r.cast(out_type))
 
 
 def flag_value(c: Column | str) -> Column:
