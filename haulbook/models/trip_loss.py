@@ -17,6 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def held_out_predictions(profit: DataFrame) -> tuple[DataFrame, float | None]:
         "load_id",
         "load_date",
         (F.col("label") == 1.0).alias("lost_money"),
-        F.element_at(F.expr("vector_to_array(probability)"), 2).alias("loss_probability"),
+        F.element_at(vector_to_array("probability"), 2).alias("loss_probability"),
         (F.col("prediction") == 1.0).alias("predicted_loss"),
     )
     return out, auc
