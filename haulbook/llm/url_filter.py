@@ -31,6 +31,8 @@ LABELLED_URLS = {
         porn.example.net/de/12 cheap-pills.example.com/viagra viagra-shop.example.net/buy malware-download.example.com/setup.exe
         free-crack.example.org/keygen phishing-login.example.net/verify win-prize.example.com/claim spam-offers.example.org/deal
         affiliate-ads.example.com/en/204 m.ads-track.example.org/fr/4021 www.ads-track.example.com/de/991 blog.ads-track.example.net/es/7
+        blog.casino-nights.example.net/en/31 m.casino.example.org/fr/8 blog.free-spins.example.com/es/640 m.spam-links.example.com/de/12
+        blog.adult-chat.example.org/en/2 m.cheap-meds.example.net/es/90 www.sports-bets.example.net/fr/417 www.spam-mail.example.org/en/5520
     """,
     ALLOW: """
         www.city-library.example.org/en/1 blog.gardening.example.com/fr/22 m.weather.example.net/de/4021 www.history-museum.example.org/es/7
@@ -40,7 +42,14 @@ LABELLED_URLS = {
         health-advice.example.com/sleep blog.networks.example.net/en/340 poetry.example.org/sonnets www.repairs.example.com/fr/77
         address-book.example.net/en/15 roads.example.org/map downloads.example.com/manual.pdf m.threads.example.net/en/8123
         uploads.example.org/photo/5 www.leads-valley.example.com/en/70 sussex-walks.example.net/de/31 betterbread.example.org/en/9
-        www.thration.example.com/en/43790 m.ondering.example.net/fr/281 blog.erthand.example.org/es/14759 theanes.example.com/de/9834
+        www.nation.example.com/en/43790 m.wandering.example.net/fr/281 blog.northland.example.org/es/14759 theatres.example.com/de/9834
+        other-things.example.net/en/12774 blog.thinking.example.com/en/7857 m.thatched.example.org/de/1065 station.example.net/en/42362
+        www.within.example.org/en/34431 motion.example.net/en/14991 blog.thunder.example.net/fr/25163 m.therapy.example.com/es/51097
+        fashion.example.com/en/39680 www.fourth.example.net/de/31162 thorn.example.net/en/19149 m.tithe.example.org/en/10719
+        blog.healthy.example.net/en/16991 www.youth.example.com/fr/3746 north.example.net/de/17357 thane.example.net/en/48381
+        rhythm.example.net/en/7449 m.thistle.example.com/en/13278 www.thousand.example.org/es/45238 thank-you.example.net/en/9834
+        fiction.example.net/de/14759 blog.that-one.example.com/en/7522 mother.example.net/fr/48643 m.pathway.example.net/en/40021
+        notable.example.net/en/51097 blog.stable.example.org/en/17 www.athletes.example.com/de/6 tradition.example.net/es/820
     """,
 }
 
