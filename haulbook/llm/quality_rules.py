@@ -139,7 +139,9 @@ def robust_estimates(vectors: DataFrame, work: Workspace) -> DataFrame:
     expected = _chi_square(CORE_SHARE, d)
     for _ in range(STEPS):
         measured = with_distance(vectors, estimates)
+        # Written, so that Spark knows the size and need not shuffle the documents by cell to join it.
         limits = measured.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        limits = work.save(limits, "limits")
         core = measured.join(limits, "cell").where("distance <= limit")
         moments = core.groupBy("cell").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
