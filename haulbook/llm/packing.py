@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,14 +32,32 @@ from haulbook.llm.workspace import Workspace
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Expected tokens of a packing group: about 4,000 sequences of 2,048.
 GROUP_TOKENS = 1 << 23
-# Words kept per Python worker, about 80 MB, and texts tokenized at a time.
-_KEPT_WORDS = 300_000
+# Words kept per Python worker, about 200 MB, and texts tokenized at a time.
+_KEPT_WORDS = 800_000
 _TEXTS_AT_ONCE = 500
-# Byte-level BPE starts a new unit at the white space before a word and where a full
-# stop or comma follows a letter or digit, so texts are cut there; white space stays
-# whole and with the word after it.
+# Byte-level BPE starts a new unit at the white space before a word, so texts are cut
+# there. White space of more than one character stays whole, with the word after it.
 _WHITE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(rf"[{_WHITE}]*(?:[^\W_]+(?=[.,])|[^{_WHITE}]+)|[{_WHITE}]+")
+_WORDS = re.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_RARE_WHITE = re.compile(rf"[{_WHITE.replace(' ', '').replace(chr(92) + 'n', '')}]")
+_AS_IS = "\r"
+
+
+def split_words(text: str) -> list[str]:
+    """Keys of a text's words: a word alone stands for a space and the word.
+
+    A key that starts with a line break stands for itself, and one that starts
+    with a carriage return for what follows it.
+    """
+    words = text.replace("\n", " \n").split(" ")
+    if "" in words or "\n\n" in text or _RARE_WHITE.search(text):
+        return [_AS_IS + w for w in _WORDS.findall(text)]
+    words[0] = _AS_IS + words[0]
+    return words
+
+
+def _spelled(key: str) -> str:
+    return key[1:] if key[0] == _AS_IS else key if key[0] == "\n" else " " + key
 
 
 class WordTokenizer:
@@ -51,13 +70,13 @@ class WordTokenizer:
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [_WORDS.findall(t) for t in texts]
+        split = [split_words(t) for t in texts]
         used = set().union(*split)
         if len(self._words) > _KEPT_WORDS:  # the words of this batch stay, frequent ones among them
             self._words = {w: self._words[w] for w in used.intersection(self._words)}
         new = list(used.difference(self._words))
-        for w, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._words[w] = np.array(e.ids, "<u4").tobytes()
+        for w, e in zip(new, self._tokenizer.encode_batch_fast([*map(_spelled, new)], add_special_tokens=False)):
+            self._words[w] = array("I", e.ids).tobytes()
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
