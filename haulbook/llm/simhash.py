@@ -153,5 +153,8 @@ def drop_near_duplicates(
     groups = _components(rows.select("id", "fp"), max_distance, work).select("fp", "root")
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
     per_text = rows.groupBy("fp").agg(first.alias("first"))
-    stay = per_text.join(groups, "fp").groupBy("root").agg(F.min("first").alias("first")).select("first.row")
-    return rows.join(work.save(stay, "stay"), "row", "left_semi").select("doc.*")
+    stays = per_text.join(groups, "fp").groupBy("root").agg(F.min("first").alias("first"))
+    stays = groups.join(stays, "root").select("fp", F.col("first.row").alias("stays"))
+    # Most documents stay, so the rows to drop are the smaller table to join to the texts.
+    dropped = work.save(rows.select("row", "fp").join(stays, "fp").where("row != stays").select("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
