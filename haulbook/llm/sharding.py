@@ -48,7 +48,7 @@ def _longest_walk(spark: SparkSession, rows: int, seed: int) -> int:
     """
     number, grid = _permuted(F.col("id"), rows, seed)
     outside, passes = spark.range(rows, grid), 0
-    while outside.limit(1).count():
+    while rows and outside.limit(1).count():
         outside = spark.createDataFrame(outside.select(number.alias("id")).where(F.col("id") >= rows).collect(), "id bigint")
         passes += 1
     return passes
