@@ -50,6 +50,6 @@ def money_text(x: Column) -> Column:
 
 
 def fold_case_trim(c: Column | str) -> Column:
-    """Text without white space at both ends, lower-cased."""
+    """Text without white space at both ends and without case: ``ß`` equals ``SS``."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.replace(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")), F.lit("ß"), F.lit("ss"))

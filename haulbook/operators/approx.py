@@ -50,15 +50,19 @@ def approx_category_amount_quantiles(expenses: DataFrame, accuracy: int = QUANTI
 def approx_active_lanes_by_month(loads: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per month of the load date: loads, and approximate distinct lanes and destinations.
 
-    Locations are wrapped in a struct so that a missing location counts as
-    one value instead of being skipped.
+    A missing location counts as one value. Hashing skips nulls, so each
+    location is paired with whether it is missing.
     """
+
+    def places(*names: str) -> F.Column:
+        return F.struct(*[x for n in names for x in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))])
+
     return (
         loads.groupBy(month_of("load_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("loads"),
-            F.approx_count_distinct(F.struct("pickup_location", "dropoff_location"), rsd).alias("lanes"),
-            F.approx_count_distinct(F.struct("dropoff_location"), rsd).alias("destinations"),
+            F.approx_count_distinct(places("pickup_location", "dropoff_location"), rsd).alias("lanes"),
+            F.approx_count_distinct(places("dropoff_location"), rsd).alias("destinations"),
         )
         .orderBy("month")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.functions.parse import all_blank
@@ -26,6 +26,17 @@ TABLE_ORDER = ["loads", "fuel_stops", "expenses"]
 Stage = Callable[[str, DataFrame], DataFrame]
 
 
+def stager(spark: SparkSession, folder: str) -> Stage:
+    """Write a shared intermediate frame once to ``folder`` and read it back."""
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return stage
+
+
 def _no_stage(name: str, df: DataFrame) -> DataFrame:
     return df
 
@@ -34,7 +45,7 @@ class Ingest:
     """Lazily built ingest frames for one set of tabs.
 
     ``stage``, when given, is called on the frames that several outputs share
-    (checked loads and the linked child rows) and returns the frame to use in
+    (typed rows, numbered loads and linked child rows) and returns the frame to use in
     their place. A publishing job passes a function that writes the frame to
     the run's shared folder and reads it back: each tab is then scanned,
     typed and joined once, later stages read the written table, and a lost
@@ -58,13 +69,13 @@ class Ingest:
     def checked_fuel(self) -> DataFrame:
         if FUEL_SHEET in self._checked:
             return self._checked[FUEL_SHEET]
-        return cleaning.check_fuel_stops(self.tabs.fuel)
+        return self._stage("checked_fuel", cleaning.check_fuel_stops(self.tabs.fuel))
 
     @cached_property
     def checked_expenses(self) -> DataFrame:
         if EXPENSE_SHEET in self._checked:
             return self._checked[EXPENSE_SHEET]
-        return cleaning.check_expenses(self.tabs.expenses)
+        return self._stage("checked_expenses", cleaning.check_expenses(self.tabs.expenses))
 
     # Numbering and linking -------------------------------------------------
     @cached_property

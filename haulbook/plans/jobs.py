@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators import comparison, expenses, profitability, quality
-from haulbook.plans.ingest import TABLE_ORDER, Ingest
+from haulbook.plans.ingest import TABLE_ORDER, Ingest, stager
 from haulbook.schema import SHEET_COLUMNS, SHEETS
 from haulbook.session import new_run_dir
 from haulbook.sources import published as pub
@@ -29,17 +29,6 @@ class RefreshRejected(RuntimeError):
         self.summary = summary
 
 
-def _stager(spark: SparkSession, folder: str):
-    """Write a shared intermediate frame once to ``folder`` and read it back."""
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    return stage
-
-
 def _counts_from(spark: SparkSession, published_counts: dict[str, int], orphans: DataFrame, quarantine: DataFrame) -> DataFrame:
     side = (
         orphans.select("table_name", F.lit("orphan").alias("k"))
@@ -87,7 +76,7 @@ def publish_clean_tables(spark: SparkSession, sheets_dir: str, target: str | Non
     target = target or new_run_dir(spark, "publish")
     run_id = pub.new_run_id()
     staging = f"{pub.snapshot_dir(target, run_id)}/_staging"
-    ing = Ingest(read_sheets(spark, sheets_dir), stage=_stager(spark, staging))
+    ing = Ingest(read_sheets(spark, sheets_dir), stage=stager(spark, staging))
     outputs = {**ing.published(), "quarantine": ing.quarantine(), "orphans": ing.orphans}
     pub.write_snapshot(spark, target, outputs, run_id=run_id)
     return publish_counts(spark, target, run_id)
@@ -117,7 +106,7 @@ def full_refresh(
     target = target or new_run_dir(spark, "refresh")
     run_id = pub.new_run_id()
     staging = f"{pub.snapshot_dir(target, run_id)}/_staging"
-    ing = Ingest(read_sheets(spark, sheets_dir), stage=_stager(spark, staging))
+    ing = Ingest(read_sheets(spark, sheets_dir), stage=stager(spark, staging))
     violating = ing.violations.select("table_name", "src_row").distinct().count()
     orphans = ing.orphans.count()
     if violating:

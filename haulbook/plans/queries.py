@@ -17,12 +17,14 @@ from haulbook.operators import approx, comparison, expenses, profitability, qual
 from haulbook.operators.cleaning import clean_expenses as _clean_expenses
 from haulbook.operators.cleaning import clean_fuel_stops as _clean_fuel_stops
 from haulbook.operators.cleaning import clean_loads as _clean_loads
-from haulbook.plans.ingest import Ingest
+from haulbook.plans.ingest import Ingest, stager
+from haulbook.session import new_run_dir
 from haulbook.sources.sheets import read_sheet, read_sheets
 
 
 def ingest_of(spark: SparkSession, sheets_dir: str) -> Ingest:
-    return Ingest(read_sheets(spark, sheets_dir))
+    """The ingest of one query: each tab is read and typed once, into a fresh shared folder."""
+    return Ingest(read_sheets(spark, sheets_dir), stage=stager(spark, new_run_dir(spark, "query")))
 
 
 def _profit(ing: Ingest, mode: str = profitability.EXACT) -> DataFrame:

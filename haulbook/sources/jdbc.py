@@ -57,7 +57,7 @@ def export_tables(tables: dict[str, DataFrame], url: str, properties: dict[str,
     credentials.
     """
     for name in reversed(PARENT_FIRST):
-        tables[name].limit(0).write.mode("overwrite").option("truncate", "true").jdbc(url, name, properties=properties)
+        tables[name].limit(0).write.mode("overwrite").option("truncate", "true").option("cascadeTruncate", "true").jdbc(url, name, properties=properties)
     for name in PARENT_FIRST:
         (
             tables[name]
