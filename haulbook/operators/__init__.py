@@ -2,7 +2,6 @@
 
 - ``cleaning``: typing and validating raw tabs.
 - ``ids``: dense ids in sheet order.
-- ``joins``: skew-aware lookup joins.
 - ``linking``: load numbering, trip keys, linking children, orphans, violations.
 - ``profitability``: per-load profit and the lane and month reports.
 - ``expenses``: spending and fuel price reports.

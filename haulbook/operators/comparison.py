@@ -87,6 +87,37 @@ def representative_trips(profit: DataFrame) -> DataFrame:
     )
 
 
+def trip_expense_comparison(picks: DataFrame, expenses: DataFrame) -> DataFrame:
+    """What each representative trip spent in every category that any of them spent in.
+
+    Trips without expenses are left out. Categories are compared exactly, and a
+    trip without a category has 0 there. Largest category first.
+    """
+    spent = (
+        expenses.join(F.broadcast(picks.select("load_id")), "load_id", "left_semi")
+        .groupBy("load_id", "category")
+        .agg(money(F.sum("amount")).alias("amount"))
+    )
+    # At most three trips, so each category carries its amounts in a map of at most three entries.
+    by_category = spent.groupBy("category").agg(
+        money(F.sum("amount")).alias("category_total"),
+        F.map_from_entries(F.collect_list(F.struct("load_id", "amount"))).alias("_amounts"),
+    )
+    trips = picks.join(spent, "load_id", "left_semi").agg(F.collect_list(F.struct("role", "trip_label", "load_id")).alias("_trips"))
+    return (
+        by_category.withColumn("_one", F.lit(1))
+        .join(_one_row(trips), "_one")
+        .select("category", "category_total", "_amounts", F.explode("_trips").alias("_trip"))
+        .select(
+            "_trip.*",
+            "category",
+            money(F.coalesce(F.try_element_at("_amounts", F.col("_trip.load_id")), F.lit(0))).alias("amount"),
+            "category_total",
+        )
+        .orderBy(F.desc("category_total"), "category", "trip_label")
+    )
+
+
 def trip_expense_coverage(picks: DataFrame, details: DataFrame) -> DataFrame:
     """Expense rows of each representative trip, flagging trips with none."""
     counts = details.join(F.broadcast(picks.select("load_id")), "load_id", "left_semi").groupBy("load_id").agg(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import money, month_of, ratio
-from haulbook.operators.joins import lookup_join
 from haulbook.schema import GALLONS_SUM
 
 DEFAULT_CATEGORIES = ("Food", "Maintenance")
@@ -65,14 +64,9 @@ def category_share(monthly: DataFrame) -> DataFrame:
     )
 
 
-def expense_details(expenses: DataFrame, loads: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Each receipt with its load's date and destination; chronological.
-
-    The join looks each receipt's load up by ``load_id``; a load that carries
-    a large share of all receipts is spread over several tasks. ``max_rows``
-    optionally bounds the receipts (see ``lookup_join``).
-    """
-    return order_details(_details(expenses, loads, max_rows))
+def expense_details(expenses: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each receipt with its load's date and destination; chronological."""
+    return order_details(receipts_with_load(expenses, loads))
 
 
 def _row_order(expenses: DataFrame) -> str:
@@ -80,11 +74,11 @@ def _row_order(expenses: DataFrame) -> str:
     return "expense_id" if "expense_id" in expenses.columns else "src_row"
 
 
-def _details(expenses: DataFrame, loads: DataFrame, max_rows: int | None = None) -> DataFrame:
+def receipts_with_load(expenses: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of ``expense_details``, unordered, with their place in the sheet as ``_row``."""
     lookup = loads.select("load_id", "load_date", "dropoff_location")
     order = _row_order(expenses)
-    joined = lookup_join(expenses, lookup, "load_id", how="inner", spread_col=order, max_fact_rows=max_rows)
-    return joined.select(
+    return expenses.join(lookup, "load_id").select(
         "load_id",
         "load_date",
         "dropoff_location",
@@ -115,7 +109,9 @@ def trip_expense_breakdown(
     if isinstance(load_date, str):
         load_date = dt.date.fromisoformat(load_date)
     chosen = loads.where((F.col("dropoff_location") == F.lit(dropoff)) & (F.col("load_date") == F.lit(load_date)))
-    picked = expenses.join(chosen.select("load_id"), "load_id", "left_semi")
+    # One trip can hold a tenth of all receipts, so they are summed before the join.
+    per_load = expenses.groupBy("load_id", "category").agg(F.sum("amount").alias("amount"))
+    picked = per_load.join(chosen.select("load_id"), "load_id", "left_semi")
     return (
         picked.groupBy("category")
         .agg(money(F.sum("amount")).alias("amount"))
@@ -139,16 +135,16 @@ def category_spend(monthly: DataFrame, categories: tuple[str, ...] | list[str] =
 
 
 def load_expense_drilldown(expenses: DataFrame, loads: DataFrame, load_id: DataFrame | int) -> DataFrame:
-    """All receipts of one load with its date and destination, by receipt date then id.
+    """All receipts of the chosen load with its date and destination, by receipt date then id.
 
-    ``load_id`` is a number or a one-column frame of at most one id (for
+    ``load_id`` is a number or a one-column frame of a few ids (for
     example the load a trip key maps to).
     """
     if isinstance(load_id, DataFrame):
-        ids = F.broadcast(load_id.select(F.col(load_id.columns[0]).cast("bigint").alias("load_id")).limit(1))
+        ids = F.broadcast(load_id.select(F.col(load_id.columns[0]).cast("bigint").alias("load_id")).distinct())
     else:
         ids = F.broadcast(loads.sparkSession.range(1).select(F.lit(int(load_id)).cast("bigint").alias("load_id")))
-    # One load: its single row is broadcast and every receipt streams past it,
+    # The chosen load's row is broadcast and every receipt streams past it,
     # however many receipts the load has.
     the_load = loads.join(ids, "load_id", "left_semi").select("load_id", "load_date", "dropoff_location")
     order = _row_order(expenses)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from haulbook.functions.text import trip_key
 from haulbook.operators.cleaning import EXPENSE_COLUMNS, FUEL_COLUMNS, LOAD_COLUMNS, with_flags
 from haulbook.operators.ids import dense_ids
-from haulbook.operators.joins import lookup_join
 
 EMPTY_PROBLEMS = "cast(array() as array<struct<column_name:string,rule:string>>)"
 
@@ -49,15 +48,14 @@ def trip_key_map(numbered_loads: DataFrame) -> DataFrame:
     )
 
 
-def link_children(checked_children: DataFrame, key_map: DataFrame, max_rows: int | None = None) -> DataFrame:
+def link_children(checked_children: DataFrame, key_map: DataFrame) -> DataFrame:
     """Checked child rows with ``load_id`` of their trip, NULL when it matches no load.
 
-    Adds ``parse_ok`` and ``valid``. A NULL trip never matches. ``max_rows``
-    bounds the rows of the tab, which lets the join skip its hot-key search
-    on tabs too small to have one.
+    Adds ``parse_ok`` and ``valid``. A NULL trip never matches. One trip text
+    can carry a large share of all receipts; adaptive execution splits the
+    partition it falls into, since each key has one row on the other side.
     """
-    lookup = key_map.select("trip", "load_id")
-    return with_flags(lookup_join(checked_children, lookup, "trip", how="left", max_fact_rows=max_rows))
+    return with_flags(checked_children.join(key_map.select("trip", "load_id"), "trip", "left"))
 
 
 def matched_rows(linked: DataFrame, columns: list[str]) -> DataFrame:

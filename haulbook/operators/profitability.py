@@ -14,7 +14,7 @@ gives the same numbers without building the ``n x m`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.functions.text import money, month_of, ratio
@@ -187,6 +187,79 @@ def route_monthly_profit(profit: DataFrame) -> DataFrame:
     )
 
 
+def route_profit_trend(profit: DataFrame) -> DataFrame:
+    """Average profit per mile of each lane and month next to that of the calendar month before.
+
+    Each load weighs the same. A month whose predecessor has no loads on the lane has no row.
+    """
+    month = F.trunc("load_date", "month")
+    monthly = profit.groupBy("pickup_location", "dropoff_location", month.alias("_month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(_per_mile("net_profit")).alias("avg_profit_per_mile")
+    )
+    lane = Window.partitionBy("pickup_location", "dropoff_location").orderBy("_month")
+    before = monthly.withColumns(
+        {
+            "_previous": F.lag("_month").over(lane),
+            "previous_trips": F.lag("trips").over(lane),
+            "previous_avg_profit_per_mile": F.lag("avg_profit_per_mile").over(lane),
+        }
+    )
+    return before.where(F.add_months("_previous", 1) == F.col("_month")).select(
+        "pickup_location",
+        "dropoff_location",
+        month_of("_month").alias("month"),
+        "trips",
+        "previous_trips",
+        "avg_profit_per_mile",
+        "previous_avg_profit_per_mile",
+        (F.col("avg_profit_per_mile") - F.col("previous_avg_profit_per_mile")).alias("change"),
+    )
+
+
+def driver_wait_cost(loads: DataFrame, mph: float = 50) -> DataFrame:
+    """Revenue per hour of each lane, with driving alone and with unpaid waiting counted.
+
+    The sheets record miles, so driving hours are miles at an average speed of
+    ``mph``. Both figures are ratios of the lane's sums: longer trips weigh more.
+    """
+    hours = F.col("drive_hours") + F.col("wait_hours").cast("double")
+    return (
+        loads.groupBy("pickup_location", "dropoff_location")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            money(F.sum("revenue")).alias("revenue"),
+            (F.sum("total_miles").cast("double") / F.lit(float(mph))).alias("drive_hours"),
+            money(F.coalesce(F.sum("wait_time_hours"), F.lit(0))).alias("wait_hours"),
+        )
+        .withColumn("revenue_per_driving_hour", ratio(F.col("revenue"), F.col("drive_hours")))
+        .withColumn("revenue_per_hour", F.when(hours > 0, ratio(F.col("revenue"), hours)))
+    )
+
+
+def loss_causes(profit: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The largest cost of every load that lost money, and whether it alone caused the loss.
+
+    Costs are the load's fuel and its expenses per category; those of 0 don't
+    count. Ties go to fuel, then to the first category in code-point order.
+    """
+    spent = expenses.groupBy("load_id", "category").agg(money(F.sum("amount")).alias("_spent")).where("_spent != 0")
+    largest = spent.groupBy("load_id").agg(F.min(F.struct((-F.col("_spent")).alias("less"), "category")).alias("_top"))
+    losses = profit.where(F.col("net_profit") < 0).join(largest, "load_id", "left")
+    fuel, other = F.col("total_fuel_cost"), money(-F.col("_top.less"))
+    by_fuel = (fuel != 0) & (other.isNull() | (fuel >= other))
+    amount = F.when(by_fuel, fuel).otherwise(other)
+    return losses.select(
+        "load_id",
+        "load_date",
+        "dropoff_location",
+        "net_profit",
+        F.when(by_fuel, "fuel").when(other.isNotNull(), "expense").alias("cause"),
+        F.when(~by_fuel, F.col("_top.category")).alias("category"),
+        money(amount).alias("cause_amount"),
+        F.coalesce(F.col("net_profit") + amount >= 0, F.lit(False)).alias("sunk_by_cause"),
+    )
+
+
 def fanout_inflation(loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame) -> DataFrame:
     """Loads whose cost the multiplied report overstates, true and reported cost side by side."""
     totals = per_load_child_totals(loads, fuel_stops, expenses)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.parse import all_blank
 from haulbook.functions.text import fold_case_trim, money
-from haulbook.operators.joins import lookup_join
 from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, SHEET_COLUMNS
 
 
@@ -87,7 +86,7 @@ def violation_counts(violations: DataFrame) -> DataFrame:
 
 
 def child_date_anomalies(
-    loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame, max_days: int = 30, max_rows: int | None = None
+    loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame, max_days: int = 30
 ) -> DataFrame:
     """Fuel and expense rows dated before their load or more than ``max_days`` after it."""
     children = fuel_stops.select(
@@ -103,9 +102,8 @@ def child_date_anomalies(
             F.col("expense_date").alias("child_date"),
         )
     )
-    children = children.withColumn("_spread", F.xxhash64("table_name", "row_id"))
     dates = loads.select("load_id", "load_date")
-    joined = lookup_join(children, dates, "load_id", how="inner", spread_col="_spread", max_fact_rows=max_rows)
+    joined = children.join(dates, "load_id")
     days = F.datediff(F.col("child_date"), F.col("load_date"))
     return joined.select(
         "table_name", "row_id", "load_id", "load_date", "child_date", days.cast("int").alias("days_after")

@@ -88,20 +88,14 @@ class Ingest:
 
     @cached_property
     def linked_fuel(self) -> DataFrame:
-        linked = linking.link_children(self.checked_fuel, self.key_map, self.tab_rows(FUEL_SHEET))
+        linked = linking.link_children(self.checked_fuel, self.key_map)
         return self._stage("linked_fuel", linked)
 
     @cached_property
     def linked_expenses(self) -> DataFrame:
-        linked = linking.link_children(self.checked_expenses, self.key_map, self.tab_rows(EXPENSE_SHEET))
+        linked = linking.link_children(self.checked_expenses, self.key_map)
         return self._stage("linked_expenses", linked)
 
-    def tab_rows(self, sheet: str) -> int | None:
-        """Rows of a raw tab (an upper bound on its typed rows), when read from a table."""
-        if sheet in self._checked or self.tabs is None:
-            return None
-        return self.tabs.by_name()[sheet].count()
-
     # Matched child rows without ids, for reports -------------------------------
     @cached_property
     def fuel_rows(self) -> DataFrame:

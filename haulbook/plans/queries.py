@@ -139,6 +139,16 @@ def route_monthly_profit(spark: SparkSession, sheets_dir: str) -> DataFrame:
     return profitability.route_monthly_profit(_profit(ingest_of(spark, sheets_dir)))
 
 
+def route_profit_trend(spark: SparkSession, sheets_dir: str) -> DataFrame:
+    """Change of each lane's average profit per mile from one month to the next."""
+    return profitability.route_profit_trend(_profit(ingest_of(spark, sheets_dir)))
+
+
+def driver_wait_cost(spark: SparkSession, sheets_dir: str) -> DataFrame:
+    """Revenue per driver hour of each lane, with and without unpaid waiting."""
+    return profitability.driver_wait_cost(ingest_of(spark, sheets_dir).loads)
+
+
 def fanout_inflation(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Loads whose cost the multiplied report overstates."""
     ing = ingest_of(spark, sheets_dir)
@@ -172,7 +182,7 @@ def category_spend(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def expense_details(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Every receipt with its load's date and destination, in chronological order."""
     ing = ingest_of(spark, sheets_dir)
-    return expenses.expense_details(ing.expense_rows, ing.loads, ing.tab_rows("expense_sheet"))
+    return expenses.expense_details(ing.expense_rows, ing.loads)
 
 
 def trip_expense_breakdown(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -220,8 +230,13 @@ def trip_expense_coverage(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Expense rows of each representative trip."""
     ing = ingest_of(spark, sheets_dir)
     picks = comparison.representative_trips(_profit(ing))
-    details = expenses._details(ing.expense_rows, ing.loads, ing.tab_rows("expense_sheet"))
-    return comparison.trip_expense_coverage(picks, details)
+    return comparison.trip_expense_coverage(picks, ing.expense_rows)
+
+
+def trip_expense_comparison(spark: SparkSession, sheets_dir: str) -> DataFrame:
+    """What the representative trips spent per expense category."""
+    ing = ingest_of(spark, sheets_dir)
+    return comparison.trip_expense_comparison(comparison.representative_trips(_profit(ing)), ing.expense_rows)
 
 
 def profit_extremes(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -234,6 +249,12 @@ def loss_diagnosis(spark: SparkSession, sheets_dir: str) -> DataFrame:
     return comparison.loss_diagnosis(_profit(ingest_of(spark, sheets_dir)))
 
 
+def loss_causes(spark: SparkSession, sheets_dir: str) -> DataFrame:
+    """The largest cost of every trip that lost money."""
+    ing = ingest_of(spark, sheets_dir)
+    return profitability.loss_causes(_profit(ing), ing.expense_rows)
+
+
 def insights(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Findings as sentences with their figures."""
     ing = ingest_of(spark, sheets_dir)
@@ -270,8 +291,7 @@ def violation_counts(spark: SparkSession, sheets_dir: str) -> DataFrame:
 def child_date_anomalies(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Children dated before their load or over 30 days after it."""
     ing = ingest_of(spark, sheets_dir)
-    bound = ing.tab_rows("fuel_sheet") + ing.tab_rows("expense_sheet")
-    return quality.child_date_anomalies(ing.loads, ing.fuel_stops, ing.expenses, max_days=30, max_rows=bound)
+    return quality.child_date_anomalies(ing.loads, ing.fuel_stops, ing.expenses, max_days=30)
 
 
 def category_spellings(spark: SparkSession, sheets_dir: str) -> DataFrame:

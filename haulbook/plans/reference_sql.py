@@ -15,6 +15,7 @@ from importlib import resources
 # Queries built on the LOW/AVG/HIGH picks, and the per-load rows they pick from.
 PICKS_OVER = {
     "representative_trips": "profit",
+    "trip_expense_comparison": "profit",
     "trip_comparison_summary": "profit",
     "trip_comparison_summary_fanout": "profit_fanout",
 }

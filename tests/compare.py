@@ -10,6 +10,13 @@ import duckdb
 from pyspark.sql import DataFrame
 
 SHEET_TABLES = ("load_sheet", "fuel_sheet", "expense_sheet")
+# Settings under which even small tables have skewed partitions that Spark splits.
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
 
 
 def duckdb_rows(sheets_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

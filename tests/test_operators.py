@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from haulbook.operators import comparison, profitability
 from haulbook.operators.cleaning import clean_expenses, clean_fuel_stops, clean_loads
 from haulbook.operators.ids import dense_ids
-from haulbook.operators.joins import lookup_join
+from haulbook.operators.linking import EMPTY_PROBLEMS, link_children
 from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, sheet_schema
+from tests.compare import SPLIT_EARLY
 
 
 def _loads(spark, rows):
@@ -84,15 +86,23 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert [r.src_row for r in got] == sorted(r[0] for r in rows)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark, how):
-    fact_rows = [(i, "hot" if i % 3 else ("cold%d" % (i % 5) if i % 4 else None)) for i in range(300)]
-    fact = spark.createDataFrame(fact_rows, "src_row long, trip string")
-    lookup = spark.createDataFrame([("hot", 1), ("cold1", 2), ("cold2", 3)], "trip string, load_id long")
-    got = lookup_join(fact, lookup, "trip", how=how, hot_rows=10, max_hot_keys=5)
-    want = fact.join(lookup, "trip", how)
-    assert got.columns == (fact.columns + ["load_id"] if how in ("inner", "left") else fact.columns)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+def test_receipts_of_a_hot_trip_are_split_over_tasks(spark):
+    for key, value in SPLIT_EARLY.items():
+        spark.conf.set(key, value)
+    try:
+        trip = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 4 > 0, F.concat(F.lit("cold"), F.col("id")))
+        no_problems = F.expr(EMPTY_PROBLEMS)
+        children = spark.range(0, 60_000, 1, 8).select(
+            F.col("id").alias("src_row"), trip.alias("trip"), no_problems.alias("parse_problems"), no_problems.alias("rule_problems")
+        )
+        keys = spark.createDataFrame([("hot", 1), ("cold3", 2)], "trip string, load_id long")
+        linked = link_children(children, keys)
+        found = Counter(r.load_id for r in linked.collect())
+        assert found == {1: 40_000, 2: 1, None: 19_999}
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in SPLIT_EARLY:
+            spark.conf.unset(key)
 
 
 def _profit_rows(spark, profits):

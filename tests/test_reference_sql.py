@@ -11,7 +11,7 @@ import pytest
 from haulbook.plans import jobs
 from haulbook.plans import queries as q
 from haulbook.plans.reference_sql import available, reference_sql
-from tests.compare import assert_same
+from tests.compare import SPLIT_EARLY, assert_same
 
 JOBS = {
     "publish_clean_tables": jobs.publish_clean_tables,
@@ -31,6 +31,7 @@ ORDERED = {
     "trip_comparison_summary_fanout",
     "load_expense_drilldown",
     "category_spend",
+    "trip_expense_comparison",
     "publish_clean_tables",
 }
 
@@ -50,11 +51,13 @@ def test_matches_reference_sql(spark, request, name, sample):
 @pytest.mark.parametrize(
     "name", ["resolve_expenses", "orphan_rows", "expense_details", "constraint_violations", "child_date_anomalies"]
 )
-def test_hot_key_salting_keeps_results(spark, odd_dir, name):
-    """With a tiny hot-key threshold every frequent trip text and load is salted; results stay exact."""
-    spark.conf.set("spark.haulbook.hotKeyRows", "20")
+def test_splitting_hot_partitions_keeps_results(spark, odd_dir, name):
+    """With tiny limits, the partitions of frequent trip texts and loads are split; results stay exact."""
+    for key, value in SPLIT_EARLY.items():
+        spark.conf.set(key, value)
     try:
         result = _query(name)(spark, odd_dir)
         assert_same(result, odd_dir, reference_sql(name), ordered=name in ORDERED)
     finally:
-        spark.conf.unset("spark.haulbook.hotKeyRows")
+        for key in SPLIT_EARLY:
+            spark.conf.unset(key)
