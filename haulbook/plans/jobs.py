@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from haulbook.operators import comparison, expenses, profitability, quality
 from haulbook.plans.ingest import TABLE_ORDER, Ingest, stager
-from haulbook.schema import SHEET_COLUMNS, SHEETS
+from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, SHEET_COLUMNS, SHEETS
 from haulbook.session import new_run_dir
 from haulbook.sources import published as pub
-from haulbook.sources.csv_export import read_csv_text, write_csv
-from haulbook.sources.sheets import read_sheet, read_sheets
+from haulbook.sources.csv_export import read_csv_text, read_sheet_export, write_csv
+from haulbook.sources.sheets import SheetTabs, read_sheet, read_sheets
 
 
 class RefreshRejected(RuntimeError):
@@ -73,10 +73,26 @@ def publish_clean_tables(spark: SparkSession, sheets_dir: str, target: str | Non
     rules) and ``orphans``, committed together. Returns per table
     ``rows_read``, ``published``, ``orphaned`` and ``quarantined``.
     """
-    target = target or new_run_dir(spark, "publish")
+    return _publish_tabs(spark, read_sheets(spark, sheets_dir), target or new_run_dir(spark, "publish"))
+
+
+def publish_csv_export(spark: SparkSession, exports_dir: str, target: str | None = None) -> DataFrame:
+    """``publish_clean_tables`` from the sheet's own CSV exports.
+
+    ``exports_dir`` holds ``load_sheet.csv``, ``fuel_sheet.csv`` and
+    ``expense_sheet.csv``, each a file or a folder of files. A missing export or
+    heading raises an error before anything is published.
+    """
+    work_dir = new_run_dir(spark, "csv-cells")
+    tabs = {s: read_sheet_export(spark, f"{exports_dir.rstrip('/')}/{s}.csv", s, work_dir) for s in SHEETS}
+    sheets = SheetTabs(tabs[LOAD_SHEET], tabs[FUEL_SHEET], tabs[EXPENSE_SHEET])
+    return _publish_tabs(spark, sheets, target or new_run_dir(spark, "publish"))
+
+
+def _publish_tabs(spark: SparkSession, tabs: SheetTabs, target: str) -> DataFrame:
     run_id = pub.new_run_id()
     staging = f"{pub.snapshot_dir(target, run_id)}/_staging"
-    ing = Ingest(read_sheets(spark, sheets_dir), stage=stager(spark, staging))
+    ing = Ingest(tabs, stage=stager(spark, staging))
     outputs = {**ing.published(), "quarantine": ing.quarantine(), "orphans": ing.orphans}
     pub.write_snapshot(spark, target, outputs, run_id=run_id)
     return publish_counts(spark, target, run_id)
@@ -199,8 +215,10 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
     target = target or new_run_dir(spark, "reports")
     publish_clean_tables(spark, sheets_dir, f"{target}/published")
 
+    run_id = pub.latest_run(spark, f"{target}/published")
+
     def read(table: str) -> DataFrame:
-        return pub.read_published(spark, f"{target}/published", table)
+        return pub.read_published(spark, f"{target}/published", table, run_id)
 
     loads, fuel, exp = read("loads"), read("fuel_stops"), read("expenses")
     profit_path = f"{target}/reports/load_profitability"
@@ -209,6 +227,8 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
     monthly = expenses.monthly_expenses(exp)
     routes = profitability.route_performance(profit)
     spend = expenses.category_spend(monthly)
+    multiplied = profitability.load_profitability(loads, fuel, exp, cost_mode=profitability.FANOUT)
+    picks = comparison.representative_trips(profit)
     reports = {
         "monthly_expenses": monthly,
         "route_performance": routes,
@@ -217,7 +237,18 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
         "category_share": expenses.category_share(monthly),
         "destination_ranking": profitability.destination_ranking(routes),
         "trip_expense_breakdown": expenses.trip_expense_breakdown(exp, loads),
-        "representative_trips": comparison.representative_trips(profit),
+        "load_profitability_fanout": profitability.order_newest_first(multiplied),
+        "route_performance_fanout": profitability.route_performance(multiplied),
+        "route_monthly_profit": profitability.route_monthly_profit(profit),
+        "route_profit_trend": profitability.route_profit_trend(profit),
+        "route_expense_mix": expenses.route_expense_mix(exp, loads),
+        "driver_wait_cost": profitability.driver_wait_cost(loads),
+        "fuel_price_by_month": expenses.fuel_price_by_month(fuel),
+        "fuel_price_by_location": expenses.fuel_price_by_location(fuel),
+        "representative_trips": picks,
+        "trip_expense_coverage": comparison.trip_expense_coverage(picks, exp),
+        "trip_expense_comparison": comparison.trip_expense_comparison(picks, exp),
+        "loss_causes": profitability.loss_causes(profit, exp),
         "trip_comparison_summary": comparison.trip_comparison_summary(profit),
         "profit_extremes": comparison.profit_extremes(profit),
         "loss_diagnosis": comparison.loss_diagnosis(profit),

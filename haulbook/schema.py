@@ -35,6 +35,22 @@ SHEET_COLUMNS = {
     EXPENSE_SHEET: ["trip", "expense_date", "category", "amount", "description", "notes"],
 }
 
+# Headings of each tab as people see them in the sheet and its CSV exports, in sheet order.
+SHEET_HEADINGS = {
+    LOAD_SHEET: [
+        "Load Date",
+        "Pickup Location",
+        "Dropoff Location",
+        "Total Miles",
+        "Revenue",
+        "Is Drop and Hook",
+        "Wait Time Hours",
+        "Notes",
+    ],
+    FUEL_SHEET: ["Trip", "Stop Date", "Gallons", "Total Cost", "Location", "Notes"],
+    EXPENSE_SHEET: ["Trip", "Expense Date", "Category", "Amount", "Item Description (What)", "Notes (Why)"],
+}
+
 
 def sheet_schema(sheet: str) -> T.StructType:
     """All-text schema of a tab, with the sheet row number first."""

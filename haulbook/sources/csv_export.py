@@ -9,9 +9,11 @@ read, so the column order of a file does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbook.schema import SHEET_COLUMNS, SHEET_HEADINGS
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -45,3 +47,30 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+
+
+def read_sheet_export(spark: SparkSession, path: str, sheet: str, work_dir: str) -> DataFrame:
+    """A tab exported from the sheet as CSV, in one file or in several whose names sort in row order.
+
+    Cells are found by the sheet's own headings, in any order; other columns are
+    ignored. ``src_row`` is the row's place in the sheet, where the headings are
+    row 1. The cells are written to ``work_dir`` once, so numbers stay the same
+    whenever a later step reads them again.
+    """
+    rows = spark.read.options(**READ_OPTIONS).csv(path)
+    headings = SHEET_HEADINGS[sheet]
+    missing = [h for h in headings if h not in rows.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks headings {missing}")
+    # A file with multi-line cells is read by one task, so its rows get consecutive numbers.
+    rows.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_at"),
+        *[F.col(f"`{h}`").alias(c) for h, c in zip(headings, SHEET_COLUMNS[sheet])],
+    ).write.parquet(f"{work_dir}/{sheet}")
+    cells = spark.read.parquet(f"{work_dir}/{sheet}")
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = cells.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    starts = files.select("_file", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at") - F.col("_first") + 2
+    return cells.join(starts, "_file").select(place.alias("src_row"), *SHEET_COLUMNS[sheet])
