@@ -8,14 +8,17 @@ loads are still published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.parse import date_value
 from haulbook.functions.text import trip_key
 from haulbook.operators.cleaning import EXPENSE_COLUMNS, FUEL_COLUMNS, LOAD_COLUMNS, with_flags
 from haulbook.operators.ids import dense_ids
 
 EMPTY_PROBLEMS = "cast(array() as array<struct<column_name:string,rule:string>>)"
+# The day and the place that a trip text names.
+DAY_AND_PLACE = r"(?s)^([0-9/-]+) to (.+)\z"
 
 
 def number_loads(checked_loads: DataFrame) -> DataFrame:
@@ -98,6 +101,46 @@ def orphan_rows(linked_fuel: DataFrame, linked_expenses: DataFrame) -> DataFrame
     return pick(linked_fuel, "fuel_stops").unionByName(pick(linked_expenses, "expenses"))
 
 
+def suggest_trip_links(linked_fuel: DataFrame, linked_expenses: DataFrame, loads: DataFrame, max_days: int = 1) -> DataFrame:
+    """For every skipped child row, the load it most likely belongs to and the cost its trip lacks.
+
+    A trip text that names a day and a place suggests a load that went to this
+    place (spaces at the ends and case aside) at most ``max_days`` before or
+    after that day. The nearest day wins, then the largest ``load_id``.
+    ``load_id`` and ``days_off`` (load date minus named day) are NULL where the
+    text can't be read or no load fits.
+
+    Each distinct text is looked up once, by equality on place and each day in
+    reach, so a text on many receipts costs one row.
+    """
+
+    def skipped(linked: DataFrame, table: str, cost: str) -> DataFrame:
+        return linked.where(F.col("parse_ok") & F.col("load_id").isNull()).select(
+            F.lit(table).alias("table_name"), "src_row", "trip", F.col(cost).alias("cost")
+        )
+
+    rows = skipped(linked_fuel, "fuel_stops", "total_cost").unionByName(skipped(linked_expenses, "expenses", "amount"))
+    text = F.trim("trip")
+    named = rows.select("trip").distinct().select(
+        "trip",
+        date_value(F.regexp_extract(text, DAY_AND_PLACE, 1)).alias("day"),
+        _place(F.regexp_extract(text, DAY_AND_PLACE, 2)).alias("place"),
+    )
+    reach = named.where("day is not null").select(
+        "trip", "place", "day", F.explode(F.array(*[F.date_add("day", n) for n in range(-max_days, max_days + 1)])).alias("load_date")
+    )
+    last = loads.groupBy(_place(F.col("dropoff_location")).alias("place"), "load_date").agg(F.max("load_id").alias("load_id"))
+    days_off = F.date_diff("load_date", "day")
+    best = reach.join(last, ["place", "load_date"]).groupBy("trip").agg(
+        F.min_by(F.struct("load_id", days_off.alias("days_off")), F.struct(F.abs(days_off), -F.col("load_id"))).alias("best")
+    )
+    return rows.join(best, "trip", "left").select("table_name", "src_row", "trip", "best.load_id", "best.days_off", "cost")
+
+
+def _place(c: Column) -> Column:
+    return F.lower(F.trim(c))
+
+
 def constraint_violations(checked_loads: DataFrame, linked_fuel: DataFrame, linked_expenses: DataFrame) -> DataFrame:
     """Every broken parsing or table rule, by sheet row and column.
 

@@ -168,6 +168,19 @@ class Ingest:
         )
 
     # Run accounts ------------------------------------------------------------
+    def rows_read(self) -> DataFrame:
+        """``table_name`` and ``rows_read``: the rows of each tab that are not blank."""
+        fuel = self._rows_in("fuel_stops", self.checked_fuel)
+        return self._rows_in("loads", self.checked_loads).unionByName(fuel).unionByName(self._rows_in("expenses", self.checked_expenses))
+
+    @staticmethod
+    def _rows_in(table: str, checked: DataFrame) -> DataFrame:
+        return checked.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(table).alias("table_name"), "rows_read")
+
+    def outputs(self) -> dict[str, DataFrame]:
+        """Everything one snapshot holds: the published tables, the rows set aside and the rows read."""
+        return {**self.published(), "quarantine": self.quarantine(), "orphans": self.orphans, "rows_read": self.rows_read()}
+
     def blank_rows(self) -> DataFrame:
         """``table_name`` and ``src_row`` of every all-blank sheet row."""
         frames = [

@@ -29,42 +29,6 @@ class RefreshRejected(RuntimeError):
         self.summary = summary
 
 
-def _counts_from(spark: SparkSession, published_counts: dict[str, int], orphans: DataFrame, quarantine: DataFrame) -> DataFrame:
-    side = (
-        orphans.select("table_name", F.lit("orphan").alias("k"))
-        .unionByName(quarantine.select("table_name", F.lit("quarantine").alias("k")))
-        .groupBy("table_name")
-        .agg(
-            F.count(F.when(F.col("k") == "orphan", 1)).alias("orphaned"),
-            F.count(F.when(F.col("k") == "quarantine", 1)).alias("quarantined"),
-        )
-    )
-    base = spark.createDataFrame(
-        [(t, i, int(published_counts[t])) for i, t in enumerate(TABLE_ORDER)], "table_name string, ord int, published bigint"
-    )
-    return (
-        F.broadcast(base)
-        .join(side, "table_name", "left")
-        .select(
-            "table_name",
-            "ord",
-            "published",
-            F.coalesce("orphaned", F.lit(0)).cast("bigint").alias("orphaned"),
-            F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
-        )
-        .select(
-            "table_name",
-            (F.col("published") + F.col("orphaned") + F.col("quarantined")).alias("rows_read"),
-            "published",
-            "orphaned",
-            "quarantined",
-            "ord",
-        )
-        .orderBy("ord")
-        .drop("ord")
-    )
-
-
 def publish_clean_tables(spark: SparkSession, sheets_dir: str, target: str | None = None) -> DataFrame:
     """Publish the valid, linked rows; set bad rows and orphans aside instead of failing.
 
@@ -93,20 +57,37 @@ def _publish_tabs(spark: SparkSession, tabs: SheetTabs, target: str) -> DataFram
     run_id = pub.new_run_id()
     staging = f"{pub.snapshot_dir(target, run_id)}/_staging"
     ing = Ingest(tabs, stage=stager(spark, staging))
-    outputs = {**ing.published(), "quarantine": ing.quarantine(), "orphans": ing.orphans}
-    pub.write_snapshot(spark, target, outputs, run_id=run_id)
+    pub.write_snapshot(spark, target, ing.outputs(), run_id=run_id)
+    pub.discard(spark, target, run_id, "_staging")
     return publish_counts(spark, target, run_id)
 
 
 def publish_counts(spark: SparkSession, target: str, run_id: str | None = None) -> DataFrame:
-    """Per-table account of a published snapshot, read from what was written."""
+    """Per-table account of a snapshot. Every figure is counted from its own written table."""
     run_id = run_id or pub.latest_run(spark, target)
 
     def read(table: str) -> DataFrame:
         return pub.read_published(spark, target, table, run_id)
 
-    counts = {t: read(t).count() for t in TABLE_ORDER}
-    return _counts_from(spark, counts, read("orphans"), read("quarantine"))
+    def count(side: str) -> DataFrame:
+        return read(side).groupBy("table_name").agg(F.count(F.lit(1)).alias(side))
+
+    published = spark.createDataFrame(
+        [(t, i, read(t).count()) for i, t in enumerate(TABLE_ORDER)], "table_name string, ord int, published bigint"
+    )
+    return (
+        published.join(read("rows_read"), "table_name")
+        .join(count("orphans"), "table_name", "left")
+        .join(count("quarantine"), "table_name", "left")
+        .orderBy("ord")
+        .select(
+            "table_name",
+            "rows_read",
+            "published",
+            F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphaned"),
+            F.coalesce("quarantine", F.lit(0)).cast("bigint").alias("quarantined"),
+        )
+    )
 
 
 def full_refresh(
@@ -126,11 +107,13 @@ def full_refresh(
     violating = ing.violations.select("table_name", "src_row").distinct().count()
     orphans = ing.orphans.count()
     if violating:
+        pub.discard(spark, target, run_id)
         summary = {"status": "rejected", "loads": 0, "fuel_stops": 0, "expenses": 0, "orphans": orphans, "violating_rows": violating}
         if raise_on_reject:
             raise RefreshRejected(summary)
     else:
         pub.write_snapshot(spark, target, ing.published(), run_id=run_id)
+        pub.discard(spark, target, run_id, "_staging")
         counts = {t: pub.read_published(spark, target, t, run_id).count() for t in TABLE_ORDER}
         summary = {"status": "published", **counts, "orphans": orphans, "violating_rows": 0}
     return spark.createDataFrame(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators import approx, comparison, expenses, profitability, quality
+from haulbook.operators import approx, comparison, expenses, linking, profitability, quality
 from haulbook.operators.cleaning import clean_expenses as _clean_expenses
 from haulbook.operators.cleaning import clean_fuel_stops as _clean_fuel_stops
 from haulbook.operators.cleaning import clean_loads as _clean_loads
@@ -74,6 +74,12 @@ def orphan_rows(spark: SparkSession, sheets_dir: str) -> DataFrame:
     return ingest_of(spark, sheets_dir).orphans
 
 
+def suggest_trip_links(spark: SparkSession, sheets_dir: str, max_days: int = 1) -> DataFrame:
+    """For every skipped fuel or expense row, the load it most likely belongs to."""
+    ing = ingest_of(spark, sheets_dir)
+    return linking.suggest_trip_links(ing.linked_fuel, ing.linked_expenses, ing.loads, max_days)
+
+
 def constraint_violations(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Every broken parsing or table rule that blocks publishing."""
     return ingest_of(spark, sheets_dir).violations

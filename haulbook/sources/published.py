@@ -13,11 +13,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+TABLES = ("loads", "fuel_stops", "expenses")
+
+# Computes a report from the published loads, fuel stops and expenses.
+Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def new_run_id() -> str:
@@ -30,12 +35,25 @@ def snapshot_dir(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{run_id}"
 
 
-def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_id: str | None = None) -> str:
-    """Write every table of one run, then commit the run. Returns the run id."""
+def write_snapshot(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    run_id: str | None = None,
+    reports: dict[str, Report] | None = None,
+) -> str:
+    """Write every table of one run and the reports on them, then commit the run. Returns the run id.
+
+    Reports are computed from the written tables and are part of the snapshot,
+    so a committed run never lacks one.
+    """
     run_id = run_id or new_run_id()
     base = snapshot_dir(root, run_id)
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{base}/{name}")
+    for name, report in (reports or {}).items():
+        written = [spark.read.parquet(f"{base}/{t}") for t in TABLES]
+        report(*written).write.mode("overwrite").parquet(f"{base}/reports/{name}")
     commit = spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))],
         "run_id string, committed_at timestamp, tables array<string>",
@@ -44,6 +62,12 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return run_id
 
 
+def discard(spark: SparkSession, root: str, run_id: str, part: str = "") -> None:
+    """Remove the snapshot folder of a run, or one ``part`` of it. Only the job that began the run may do so."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir(root, run_id)}/{part}".rstrip("/"))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the newest committed run, or None when nothing was published."""
     try:

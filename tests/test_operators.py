@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulbook.operators import comparison, profitability
 from haulbook.operators.cleaning import clean_expenses, clean_fuel_stops, clean_loads
 from haulbook.operators.ids import dense_ids
-from haulbook.operators.linking import EMPTY_PROBLEMS, link_children
+from haulbook.operators.linking import EMPTY_PROBLEMS, link_children, suggest_trip_links
 from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, sheet_schema
 from tests.compare import SPLIT_EARLY
 
@@ -157,3 +157,19 @@ def test_fanout_multiplies_per_load_sums(spark):
     assert (exact.total_cost, exact.net_profit) == (Decimal("1371.20"), Decimal("1428.80"))
     assert (fan.total_cost, fan.net_profit) == (Decimal("3606.40"), Decimal("-806.40"))
     assert fan.miles_per_gallon == pytest.approx(1180 / 675)
+
+
+def test_suggested_loads_for_skipped_rows(spark):
+    """The nearest day wins, then the largest load id; unreadable texts get no load."""
+    loads = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 5), "Gary, IN"), (2, dt.date(2024, 5, 7), "gary, in "), (3, dt.date(2024, 6, 1), "Gary, IN"), (4, dt.date(2024, 6, 2), None)],
+        "load_id bigint, load_date date, dropoff_location string",
+    )
+    texts = ["2024-05-06 to GARY, IN", " 5/5/2024 to Gary, IN ", "2024-06-03 to Gary, IN", "2024-02-30 to Gary, IN", "2024-06-02 to ", "shop", None]
+    columns = "src_row bigint, trip string, {} decimal(10,2), parse_ok boolean, load_id bigint"
+    fuel = spark.createDataFrame([(i, t, Decimal(i), True, None) for i, t in enumerate(texts)], columns.format("total_cost"))
+    receipts = spark.createDataFrame([(0, texts[0], None, True, None), (1, texts[0], None, True, 9), (2, texts[0], None, False, None)], columns.format("amount"))
+    found = {(r.table_name, r.src_row): (r.load_id, r.days_off, r.cost) for r in suggest_trip_links(fuel, receipts, loads).collect()}
+    assert found.pop(("expenses", 0)) == (2, 1, None)
+    assert [found["fuel_stops", i] for i in range(2)] == [(2, 1, 0), (1, 0, 1)]
+    assert [found["fuel_stops", i] for i in range(2, 7)] == [(None, None, i) for i in range(2, 7)] and len(found) == 7
