@@ -26,7 +26,7 @@ from haulbook.llm.workspace import Workspace
 CORE_SHARE = 0.75
 STEPS = 3
 # A document of a well-behaved group is rejected with about this probability.
-REJECT_PROBABILITY = 1e-9
+REJECT_PROBABILITY = 1e-4
 # Groups with fewer documents are judged by their language, or by all documents.
 MIN_GROUP = 200
 

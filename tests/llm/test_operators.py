@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from haulbook.llm import (
@@ -23,6 +24,8 @@ from haulbook.llm import (
     simhash,
     url_filter,
 )
+from haulbook.llm.queries import fold, read_table
+from tests.conftest import data_dir
 
 EN = "The quick brown fox jumps over the lazy dog and then it sleeps under the old tree near the river. "
 DE = "Der schnelle braune Fuchs springt über den faulen Hund und dann schläft er unter dem alten Baum. "
@@ -188,3 +191,12 @@ def test_quality_rules(docs, empty, spark):
     kept = quality_rules.drop_rejected_documents(docs)
     assert kept.columns == docs.columns
     assert quality_rules.judge_quality(empty).count() == quality_rules.drop_rejected_documents(empty).count() == 0
+
+
+def test_junk_is_told_from_clean_documents(spark):
+    """On labelled documents of the half that the rejection limit was not chosen on."""
+    folder = data_dir("sf0.1")
+    labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 2) == 1).withColumnRenamed("doc_id", "id")
+    judged = quality_rules.judge_quality(read_table(spark, folder, "documents")).where("not base_failed")
+    kept = {r.quality: r.kept for r in judged.join(labels, "id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.02 and kept[1] > 0.99
