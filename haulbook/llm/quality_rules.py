@@ -227,19 +227,19 @@ def _judge(rows: DataFrame, min_words: int, max_repeat_share: float) -> DataFram
     }
     judged = counts.withColumns({"base_failed": failed, **vector})
     sound = judged.where("not base_failed")
-    first = F.col("group.g0")
-    sizes = sound.groupBy("group").agg(F.count("*").alias("own"))
-    wider = sizes.groupBy(F.struct(first.alias("g0")).alias("wide")).agg(F.sum("own").alias("all"))
-    cells = sizes.withColumn("wide", F.struct(first.alias("g0"))).join(wider, "wide").select(
-        "group",
-        F.when(F.col("own") >= MIN_GROUP, F.to_json("group", {"ignoreNullFields": "false"}))
-        .when(F.col("all") >= MIN_GROUP, F.to_json("wide", {"ignoreNullFields": "false"}))
-        .otherwise("all")
-        .alias("cell"),
+    own = F.to_json("group", {"ignoreNullFields": "false"})
+    wide = F.to_json(F.struct(F.col("group.g0").alias("g0")), {"ignoreNullFields": "false"})
+    sizes = sound.groupBy("group").agg(F.count("*").alias("size")).withColumns({"own": own, "wide": wide})
+    wider = sizes.groupBy("wide").agg(F.sum("size").alias("wide_size"))
+    cells = sizes.join(wider, "wide").withColumn(
+        "cell", F.when(F.col("size") >= MIN_GROUP, F.col("own")).when(F.col("wide_size") >= MIN_GROUP, F.col("wide")).otherwise("all")
     )
-    cells = work.save(cells, "cells")
-    placed = judged.join(cells, "group", "left")
-    estimates = robust_estimates(placed.where("not base_failed").select("cell", *VECTOR), work)
+    cells = work.save(cells.select("group", "own", "wide", "cell"), "cells")
+    # A wider cell rests on all its documents, also on those of sources that are judged on their own.
+    within = cells.select("group", F.explode(F.array("own", "wide", F.lit("all"))).alias("cell"))
+    members = work.save(within.join(cells.select("cell").distinct(), "cell", "left_semi"), "members")
+    estimates = robust_estimates(sound.join(members, "group").select("cell", *VECTOR), work)
+    placed = judged.join(cells.select("group", "cell"), "group", "left")
     limit = _chi_square(1 - REJECT_PROBABILITY, len(VECTOR))
     measured = with_distance(placed, estimates).withColumn("distance", F.when(~F.col("base_failed"), F.col("distance")))
     return measured.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))

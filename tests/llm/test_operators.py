@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -200,3 +201,17 @@ def test_junk_is_told_from_clean_documents(spark):
     judged = quality_rules.judge_quality(read_table(spark, folder, "documents")).where("not base_failed")
     kept = {r.quality: r.kept for r in judged.join(labels, "id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[0] < 0.02 and kept[1] > 0.99
+
+
+@pytest.mark.parametrize("junk", [1, 50, 100])
+def test_small_sources_are_judged_by_their_whole_language(spark, junk):
+    """Made-up documents: a large clean source, a small clean one and a small one full of junk."""
+    rng = random.Random(0)
+
+    def text(joint: str) -> str:
+        return joint.join(rng.choice(EN.split()) + rng.choice("abcdefgh") for _ in range(rng.randint(60, 200)))
+
+    made = [(f"{source}{i}", text(joint), "en", source) for source, n, joint in (("large", 400, " "), ("small", 20, " "), ("junk", junk, " | ")) for i in range(n)]
+    found = quality_rules.judge_quality(spark.createDataFrame(made, "doc_id string, text string, lang string, source string")).collect()
+    kept = Counter(r.id.rstrip("0123456789") for r in found if r.kept)
+    assert kept["junk"] == 0 and kept["small"] == 20 and kept["large"] >= 396
