@@ -35,7 +35,35 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+-])[0-9]{3}[) .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+# Length of an account number without spaces, and the countries that use it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_REST = {
+    country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length, countries in _IBAN_LENGTHS.items()
+    for country in countries.split()
+}
+# For other countries, the number is taken to go on as far as it can.
+_IBAN_REST_ELSEWHERE = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 # Score of a span that passed its check, before its surroundings are read.
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "national_id": 0.3}
 # Words that explain a number of each kind.
@@ -79,6 +107,18 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _accounts(text: str) -> list[tuple[int, int]]:
+    """Account numbers with valid check digits, each cut to its country's length."""
+    found, at = [], 0
+    while start := _IBAN_START.search(text, at):
+        at = start.end()
+        rest = _IBAN_REST.get(start[1], _IBAN_REST_ELSEWHERE).match(text, at)
+        if rest and mod97_valid(text[start.start() : rest.end()]):
+            at = rest.end()
+            found.append((start.start(), at))
+    return found
+
+
 def find_personal_data(text: str | None) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of each span, by kind and then start; offsets count characters.
 
@@ -103,7 +143,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, float]]:
                 spans.append(("phone", *m.span()))
         weak += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text, start, end)]
         weak += [("national_id", *m.span()) for m in _NATIONAL_ID.finditer(text, start, end)]
-    weak += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97_valid(m.group())]
+    weak += [("iban", s, e) for s, e in _accounts(text)]
     strict = list(spans)
     spans += [w for w in weak if not any(s < w[2] and w[1] < e for _, s, e in strict)] if weak else []
 

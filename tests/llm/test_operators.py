@@ -125,6 +125,21 @@ def test_personal_data():
     assert pii.mask_personal_data("to a@b.c now") == "to [EMAIL] now"
 
 
+def test_account_numbers_end_at_their_length():
+    """Capitals and numbers after an account number don't hide it. The numbers are published examples."""
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    for text, masked in {
+        "IBAN DE89370400440532013000 BIC COBADEFF": "IBAN [IBAN] BIC COBADEFF",
+        f"{german} EUR 250": "[IBAN] EUR 250",
+        f"{british} SWIFT code": "[IBAN] SWIFT code",
+        f"{british} {german} BIC": "[IBAN] [IBAN] BIC",
+        f"REF AB12 {german} BIC": "REF AB12 [IBAN] BIC",
+        "DE89370400440532013001 BIC COBADEFF": "DE89370400440532013001 BIC COBADEFF",
+        "DE89370400440532013000X": "DE89370400440532013000X",
+    }.items():
+        assert pii.mask_personal_data(text) == masked
+
+
 def test_languages(spark, docs, empty, rows):
     labelled = spark.createDataFrame([(EN, "en"), (DE, "de"), (None, "fr"), (EN, None)], "text string, lang string")
     profiles = language_id.learn_profiles(labelled)
