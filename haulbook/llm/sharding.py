@@ -42,15 +42,19 @@ def _permuted(number: Column, rows: int, seed: int) -> tuple[Column, int]:
 
 
 def _longest_walk(spark: SparkSession, rows: int, seed: int) -> int:
-    """Most passes that any number outside 0 to rows - 1 needs to land inside.
+    """Most passes that a number outside 0 to rows - 1 needs to land inside.
 
-    Fewer than sqrt(rows) + 1 numbers of the grid lie outside.
+    Fewer than sqrt(rows) + 1 numbers of the grid lie outside. Each pass brings
+    at least one of them inside, unless all that are left only lead to each
+    other; no row ever reaches those.
     """
     number, grid = _permuted(F.col("id"), rows, seed)
-    outside, passes = spark.range(rows, grid), 0
-    while rows and outside.limit(1).count():
-        outside = spark.createDataFrame(outside.select(number.alias("id")).where(F.col("id") >= rows).collect(), "id bigint")
-        passes += 1
+    outside, left, passes = spark.range(rows, grid), grid - rows, 0
+    while rows and left:
+        still = outside.select(number.alias("id")).where(F.col("id") >= rows).collect()
+        if len(still) == left:
+            break
+        outside, left, passes = spark.createDataFrame(still, "id bigint"), len(still), passes + 1
     return passes
 
 

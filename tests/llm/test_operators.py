@@ -185,6 +185,13 @@ def test_shards(docs, empty, rows):
     assert sharding.shard_documents(empty, 4).count() == 0
 
 
+@pytest.mark.parametrize("rows", [1, 2, 12, 13, 122, 1000])
+def test_shuffle_is_a_permutation(spark, rows):
+    """Also for 13 and 122 rows, where some numbers of the grid outside the rows lead only to each other."""
+    position = sharding.shuffled_position(spark, F.col("id"), rows, 0)
+    assert sorted(r.p for r in spark.range(rows).select(position.alias("p")).collect()) == list(range(rows))
+
+
 def test_packing(docs, empty):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     found = packing.pack_documents(docs, 64, group_tokens=1 << 14).toPandas()
