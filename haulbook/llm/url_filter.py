@@ -23,14 +23,14 @@ ALLOW, BLOCK = "allow", "block"
 # adult and malware sites) and what to allow.
 LABELLED_URLS = {
     BLOCK: """
-        ads.example.com/banner/1 ads-server.example.net/click adserver.example.com/show/22 m.ads-track.example.net/en/1
+        ads.example.com/banner/1 ads-server.example.net/click adserver.example.com/show/22
         ad-tracker.example.com/pixel.gif track.example.net/beacon tracking.example.com/p/3 www.ads-click.example.org/go
         clicktrack.example.com/r/98 banner-ads.example.net/728x90 popup-ads.example.com/win pixel-track.example.org/t/77
         casino.example.com/slots online-casino.example.net/bonus poker-bets.example.org/join www.bet-casino.example.com/en/55
         free-slots.example.com/play adult-video.example.net/watch xxx-porn.example.com/free sexcams.example.org/live
-        porn.example.net/de/12 cheap-pills.example.com/viagra viagra-shop.example.net/buy malware-download.example.com/setup.exe
+        porn.example.net/de/12 viagra-shop.example.net/buy malware-download.example.com/setup.exe
         free-crack.example.org/keygen phishing-login.example.net/verify win-prize.example.com/claim spam-offers.example.org/deal
-        affiliate-ads.example.com/en/204 m.ads-track.example.org/fr/4021 www.ads-track.example.com/de/991 blog.ads-track.example.net/es/7
+        affiliate-ads.example.com/en/204
         blog.casino-nights.example.net/en/31 m.casino.example.org/fr/8 blog.free-spins.example.com/es/640 m.spam-links.example.com/de/12
         blog.adult-chat.example.org/en/2 m.cheap-meds.example.net/es/90 www.sports-bets.example.net/fr/417 www.spam-mail.example.org/en/5520
     """,

@@ -176,6 +176,15 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules, model).count() == 0
 
 
+def test_unwanted_hosts_are_blocked_by_names_not_learned(spark):
+    names = ["ads-track", "casino-win", "free-bets", "spam-farm", "cheap-pills", "adult-x"]
+    assert not [n for n in names if n in url_filter.LABELLED_URLS["block"]]
+    judged = url_filter.judge_urls(read_table(spark, data_dir("sf0.1"), "pages"), [], url_filter.learn_url_model(spark))
+    unwanted = F.col("host").rlike("|".join(names))
+    blocked = {r.unwanted: r.share for r in judged.groupBy(unwanted.alias("unwanted")).agg(F.avg((F.col("verdict") == "block").cast("int")).alias("share")).collect()}
+    assert blocked[True] > 0.9 and blocked[False] < 0.01
+
+
 def test_shards(docs, empty, rows):
     found = sharding.shard_documents(docs, 4, seed=3)
     placed = [(r["shard"], r["slot"]) for r in found.collect()]
