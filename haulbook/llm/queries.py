@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, folder)``, reads whole Parquet tables there
 (``documents``: doc_id, text, lang, source, n_chars; ``labels``: doc_id,
-quality; ``pages``: page_id, url) and returns one row per input row, or per
-piece of a document where documents are cut.
+quality; ``pages``: page_id, url; ``benchmark``: item_id, text) and returns one
+row per input row, per piece of a document where documents are cut, or per
+finding of an audit.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm import (
+    decontamination,
     exact_dedup,
+    importance_resampling,
     language_id,
     packing,
     pii,
@@ -21,6 +24,7 @@ from haulbook.llm import (
     quality_rules,
     sharding,
     simhash,
+    source_audit,
     url_filter,
 )
 
@@ -154,3 +158,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "distance",
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms that stand out."""
+    return source_audit.audit_sources(read_table(spark, folder, "documents"), min_docs=10, top_terms=10)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by likeness to the benchmark texts, with every document's score."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = importance_resampling.resample(docs, target, percent=25, min_words=20, seed=7)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and of which."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = decontamination.find_benchmark_passages(docs, items, window_words=10)
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+        "spans",
+    )
