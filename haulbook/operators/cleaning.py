@@ -1,7 +1,7 @@
 """Typing and validating the three sheet tabs.
 
 Each ``check_*`` operator reads a raw, all-text tab and returns one row per
-non-blank sheet row with:
+non-blank sheet row (``with_blank``: every sheet row) with:
 
 - ``src_row`` and the raw cells as ``raw_<column>``;
 - the typed values under the published column names (NULL when blank or
@@ -80,16 +80,16 @@ def _problems(items: list[Column]) -> Column:
     return F.array_compact(F.array(*items)).cast(PROBLEM_TYPE)
 
 
-def _raw_rows(sheet_df: DataFrame, sheet: str) -> DataFrame:
+def _raw_rows(sheet_df: DataFrame, sheet: str, with_blank: bool) -> DataFrame:
     cols = SHEET_COLUMNS[sheet]
-    return sheet_df.where(~all_blank(cols)).select(
+    return (sheet_df if with_blank else sheet_df.where(~all_blank(cols))).select(
         F.col("src_row").cast("bigint").alias("src_row"), *[F.col(c).alias("raw_" + c) for c in cols]
     )
 
 
-def check_loads(load_sheet: DataFrame) -> DataFrame:
+def check_loads(load_sheet: DataFrame, with_blank: bool = False) -> DataFrame:
     """Typed loads with their parse and rule problems."""
-    rows = _raw_rows(load_sheet, LOAD_SHEET)
+    rows = _raw_rows(load_sheet, LOAD_SHEET, with_blank)
     # Each cell is parsed once here; the checks below read the parsed columns.
     parsed = rows.select(
         "*",
@@ -136,9 +136,9 @@ def check_loads(load_sheet: DataFrame) -> DataFrame:
     )
 
 
-def check_fuel_stops(fuel_sheet: DataFrame) -> DataFrame:
+def check_fuel_stops(fuel_sheet: DataFrame, with_blank: bool = False) -> DataFrame:
     """Typed fuel purchases with their parse and rule problems."""
-    rows = _raw_rows(fuel_sheet, FUEL_SHEET)
+    rows = _raw_rows(fuel_sheet, FUEL_SHEET, with_blank)
     parsed = rows.select(
         "*",
         blank_to_null("raw_trip").alias("trip"),
@@ -178,9 +178,9 @@ def check_fuel_stops(fuel_sheet: DataFrame) -> DataFrame:
     )
 
 
-def check_expenses(expense_sheet: DataFrame) -> DataFrame:
+def check_expenses(expense_sheet: DataFrame, with_blank: bool = False) -> DataFrame:
     """Typed receipts with their parse and rule problems."""
-    rows = _raw_rows(expense_sheet, EXPENSE_SHEET)
+    rows = _raw_rows(expense_sheet, EXPENSE_SHEET, with_blank)
     parsed = rows.select(
         "*",
         blank_to_null("raw_trip").alias("trip"),

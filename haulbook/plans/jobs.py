@@ -7,11 +7,12 @@ folder. Without a target, a fresh folder under the cluster's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators import comparison, expenses, profitability, quality
-from haulbook.plans.ingest import TABLE_ORDER, Ingest, stager
+from haulbook.plans import publishing
+from haulbook.plans.ingest import TABLE_ORDER, Ingest
 from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, SHEET_COLUMNS, SHEETS
 from haulbook.session import new_run_dir
 from haulbook.sources import published as pub
@@ -32,9 +33,9 @@ class RefreshRejected(RuntimeError):
 def publish_clean_tables(spark: SparkSession, sheets_dir: str, target: str | None = None) -> DataFrame:
     """Publish the valid, linked rows; set bad rows and orphans aside instead of failing.
 
-    Writes one snapshot under ``target`` with ``loads``, ``fuel_stops``,
-    ``expenses``, ``quarantine`` (violating rows with raw cells and broken
-    rules) and ``orphans``, committed together. Returns per table
+    Writes one snapshot under ``target`` with the tables ``loads``,
+    ``fuel_stops`` and ``expenses``, the violating rows with their raw cells and
+    broken rules, and the orphans, committed together. Returns per table
     ``rows_read``, ``published``, ``orphaned`` and ``quarantined``.
     """
     return _publish_tabs(spark, read_sheets(spark, sheets_dir), target or new_run_dir(spark, "publish"))
@@ -54,39 +55,16 @@ def publish_csv_export(spark: SparkSession, exports_dir: str, target: str | None
 
 
 def _publish_tabs(spark: SparkSession, tabs: SheetTabs, target: str) -> DataFrame:
-    run_id = pub.new_run_id()
-    staging = f"{pub.snapshot_dir(target, run_id)}/_staging"
-    ing = Ingest(tabs, stage=stager(spark, staging))
-    pub.write_snapshot(spark, target, ing.outputs(), run_id=run_id)
-    pub.discard(spark, target, run_id, "_staging")
-    return publish_counts(spark, target, run_id)
+    return publish_counts(spark, target, publishing.publish_tabs(spark, target, tabs).run_id)
 
 
 def publish_counts(spark: SparkSession, target: str, run_id: str | None = None) -> DataFrame:
-    """Per-table account of a snapshot. Every figure is counted from its own written table."""
-    run_id = run_id or pub.latest_run(spark, target)
-
-    def read(table: str) -> DataFrame:
-        return pub.read_published(spark, target, table, run_id)
-
-    def count(side: str) -> DataFrame:
-        return read(side).groupBy("table_name").agg(F.count(F.lit(1)).alias(side))
-
-    published = spark.createDataFrame(
-        [(t, i, read(t).count()) for i, t in enumerate(TABLE_ORDER)], "table_name string, ord int, published bigint"
-    )
-    return (
-        published.join(read("rows_read"), "table_name")
-        .join(count("orphans"), "table_name", "left")
-        .join(count("quarantine"), "table_name", "left")
-        .orderBy("ord")
-        .select(
-            "table_name",
-            "rows_read",
-            "published",
-            F.coalesce("orphans", F.lit(0)).cast("bigint").alias("orphaned"),
-            F.coalesce("quarantine", F.lit(0)).cast("bigint").alias("quarantined"),
-        )
+    """Per-table account of a snapshot, from the rows it stores."""
+    counts = publishing.status_counts(pub.snapshot_of(spark, target, run_id))
+    tables = spark.createDataFrame([(t, i) for i, t in enumerate(TABLE_ORDER)], "table_name string, ord int")
+    known = tables.join(counts, "table_name", "left").na.fill(0)
+    return known.orderBy("ord").select(
+        "table_name", (F.col("published") + F.col("orphaned") + F.col("quarantined")).alias("rows_read"), "published", "orphaned", "quarantined"
     )
 
 
@@ -101,21 +79,22 @@ def full_refresh(
     ``status``, rows written per table, ``orphans`` and ``violating_rows``.
     """
     target = target or new_run_dir(spark, "refresh")
-    run_id = pub.new_run_id()
-    staging = f"{pub.snapshot_dir(target, run_id)}/_staging"
-    ing = Ingest(read_sheets(spark, sheets_dir), stage=stager(spark, staging))
-    violating = ing.violations.select("table_name", "src_row").distinct().count()
-    orphans = ing.orphans.count()
-    if violating:
-        pub.discard(spark, target, run_id)
-        summary = {"status": "rejected", "loads": 0, "fuel_stops": 0, "expenses": 0, "orphans": orphans, "violating_rows": violating}
-        if raise_on_reject:
-            raise RefreshRejected(summary)
-    else:
-        pub.write_snapshot(spark, target, ing.published(), run_id=run_id)
-        pub.discard(spark, target, run_id, "_staging")
-        counts = {t: pub.read_published(spark, target, t, run_id).count() for t in TABLE_ORDER}
-        summary = {"status": "published", **counts, "orphans": orphans, "violating_rows": 0}
+    counts: dict[str, Row] = {}
+
+    def sound(snapshot: pub.Snapshot) -> bool:
+        counts.update({r["table_name"]: r for r in publishing.status_counts(snapshot).collect()})
+        return not any(r["quarantined"] for r in counts.values())
+
+    published = publishing.publish_tabs(spark, target, read_sheets(spark, sheets_dir), accept=sound)
+    rows = {t: counts[t]["published"] if published and t in counts else 0 for t in TABLE_ORDER}
+    summary = {
+        "status": "published" if published else "rejected",
+        **rows,
+        "orphans": sum(r["orphaned"] for r in counts.values()),
+        "violating_rows": sum(r["quarantined"] for r in counts.values()),
+    }
+    if raise_on_reject and not published:
+        raise RefreshRejected(summary)
     return spark.createDataFrame(
         [tuple(summary[k] for k in ("status", "loads", "fuel_stops", "expenses", "orphans", "violating_rows"))],
         "status string, loads bigint, fuel_stops bigint, expenses bigint, orphans bigint, violating_rows bigint",
@@ -165,9 +144,9 @@ def sheet_csv_roundtrip(spark: SparkSession, sheets_dir: str, target: str | None
 
 def register_published_views(spark: SparkSession, root: str, run_id: str | None = None) -> list[str]:
     """Register the newest snapshot's tables as temp views named loads, fuel_stops, expenses."""
-    run_id = run_id or pub.latest_run(spark, root)
+    snapshot = pub.snapshot_of(spark, root, run_id)
     for t in TABLE_ORDER:
-        pub.read_published(spark, root, t, run_id).createOrReplaceTempView(t)
+        snapshot.table(t).createOrReplaceTempView(t)
     return list(TABLE_ORDER)
 
 
@@ -198,12 +177,8 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
     target = target or new_run_dir(spark, "reports")
     publish_clean_tables(spark, sheets_dir, f"{target}/published")
 
-    run_id = pub.latest_run(spark, f"{target}/published")
-
-    def read(table: str) -> DataFrame:
-        return pub.read_published(spark, f"{target}/published", table, run_id)
-
-    loads, fuel, exp = read("loads"), read("fuel_stops"), read("expenses")
+    snapshot = pub.snapshot_of(spark, f"{target}/published")
+    loads, fuel, exp = (snapshot.table(t) for t in TABLE_ORDER)
     profit_path = f"{target}/reports/load_profitability"
     profitability.order_newest_first(profitability.load_profitability(loads, fuel, exp)).write.mode("overwrite").parquet(profit_path)
     profit = spark.read.parquet(profit_path)

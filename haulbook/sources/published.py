@@ -1,88 +1,252 @@
-"""Publishing the three tables together as one snapshot, and reading them back.
-
-Spark commits one write at a time, so three tables cannot be replaced in one
-transaction. Instead every run writes a complete snapshot into a folder of its
-own, ``<root>/snapshots/<run_id>/<table>``, and only then appends one row to
-the commit log ``<root>/_commits``. Readers take the newest committed run, so
-they see either the previous snapshot or the new one, never a mix; a run that
-stops part-way leaves an uncommitted folder that no reader looks at, and
-running it again writes a fresh, identical snapshot.
+"""The published tables: snapshots stored by bucket of sheet rows.
+
+A tab's rows are cut into buckets of 65,536 consecutive sheet rows. A run
+writes whole buckets, blank and rejected rows included, each row with what
+became of it::
+
+    <root>/<table>/run=<run id>/bucket=<n>/status=<published|orphaned|quarantined|blank>/
+
+A snapshot is a list of buckets, each with the run that wrote it, its number of
+published rows and those of all buckets before it. A run that changes a few
+buckets writes only these; the snapshot takes the others from earlier runs.
+
+Ids must have no gaps, so one new row shifts the ids of all rows after it.
+Files therefore hold a row's place within its bucket, and the id is worked out
+when the table is read: the published rows in earlier buckets plus that place.
+A child row names its load in the same way.
+
+A snapshot becomes visible when its commit is created: a file named by the
+next number, which only one run can create. Two runs that started from the same
+snapshot thus can't both follow it, and the later one has to start again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from haulbook.operators.cleaning import EXPENSE_COLUMNS, FUEL_COLUMNS, LOAD_COLUMNS, PROBLEM_TYPE
+from haulbook.operators.ids import ID_BUCKET_BITS
+from haulbook.schema import PUBLISHED_SCHEMAS
 
 COMMITS = "_commits"
 TABLES = ("loads", "fuel_stops", "expenses")
+COLUMNS = {"loads": LOAD_COLUMNS, "fuel_stops": FUEL_COLUMNS, "expenses": EXPENSE_COLUMNS}
+ID_COLUMNS = {"loads": "load_id", "fuel_stops": "fuel_id", "expenses": "expense_id"}
+
+PUBLISHED, ORPHANED, QUARANTINED, BLANK = "published", "orphaned", "quarantined", "blank"
 
 # Computes a report from the published loads, fuel stops and expenses.
 Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
+class Overtaken(RuntimeError):
+    """Another run has committed since this one started."""
+
+
 def new_run_id() -> str:
-    """Sortable, unique id of one publishing run."""
+    """Unique id of one publishing run."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def bucket_of(src_row: str = "src_row") -> Column:
+    return F.shiftright(F.col(src_row), ID_BUCKET_BITS)
+
+
+def stored_schema(table: str) -> T.StructType:
+    """Columns of a stored row: its cells' checksum, typed values, problems, place, and a child's load."""
+    typed = {f.name: f.dataType for f in PUBLISHED_SCHEMAS[table].fields}
+    fields = [("src_row", T.LongType()), ("mark", T.LongType()), ("trip", T.StringType())]
+    fields += [(c, typed[c]) for c in COLUMNS[table]]
+    fields += [("parse_problems", PROBLEM_TYPE), ("rule_problems", PROBLEM_TYPE), ("cells", T.ArrayType(T.StringType()))]
+    if table != "loads":
+        fields += [("load_bucket", T.LongType()), ("load_place", T.IntegerType())]
+    fields += [("place", T.IntegerType()), ("run", T.StringType()), ("bucket", T.LongType()), ("status", T.StringType())]
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+def run_path(root: str, table: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/{table}/run={run_id}"
+
+
 def snapshot_dir(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{run_id}"
 
 
-def write_snapshot(
-    spark: SparkSession,
-    root: str,
-    tables: dict[str, DataFrame],
-    run_id: str | None = None,
-    reports: dict[str, Report] | None = None,
-) -> str:
-    """Write every table of one run and the reports on them, then commit the run. Returns the run id.
-
-    Reports are computed from the written tables and are part of the snapshot,
-    so a committed run never lacks one.
+def stored_rows(spark: SparkSession, root: str, table: str, paths: list[str]) -> DataFrame:
+    """Rows of a run's folder or of single buckets, with ``run``, ``bucket`` and ``status``."""
+    if not paths:
+        return spark.createDataFrame([], stored_schema(table))
+    return spark.read.schema(stored_schema(table)).option("basePath", f"{root.rstrip('/')}/{table}").parquet(*paths)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One committed state of the three tables."""
+
+    spark: SparkSession
+    root: str
+    number: int
+    run_id: str
+
+    def buckets(self) -> DataFrame:
+        """``table_name``, ``bucket``, ``run``, rows by status, and ``before``: published rows in earlier buckets."""
+        return self.spark.read.parquet(f"{snapshot_dir(self.root, self.run_id)}/buckets")
+
+    def stored(self, table: str, only: list[int] | None = None, but: list[int] | None = None) -> DataFrame:
+        """Stored rows of all buckets, of ``only`` some, or of all ``but`` some.
+
+        The driver lists one folder per bucket, as Spark itself would to read them.
+        """
+        live = self.buckets().where(F.col("table_name") == table).select("run", "bucket").collect()
+        wanted = [b for b in live if (only is None or b["bucket"] in only) and (but is None or b["bucket"] not in but)]
+        paths = [f"{run_path(self.root, table, b['run'])}/bucket={b['bucket']}" for b in wanted]
+        return stored_rows(self.spark, self.root, table, paths)
+
+    def _before(self, table: str, bucket: str, name: str) -> DataFrame:
+        return self.buckets().where(F.col("table_name") == table).select(F.col("bucket").alias(bucket), F.col("before").alias(name))
+
+    def table(self, table: str) -> DataFrame:
+        """A published table with its ids."""
+        rows = self.stored(table).where(F.col("status") == PUBLISHED).join(self._before(table, "bucket", "_before"), "bucket")
+        own = (F.col("_before") + F.col("place")).alias(ID_COLUMNS[table])
+        if table == "loads":
+            return rows.select(own, *COLUMNS[table])
+        linked = rows.join(self._before("loads", "load_bucket", "_loads_before"), "load_bucket")
+        return linked.select(own, (F.col("_loads_before") + F.col("load_place")).alias("load_id"), *COLUMNS[table])
+
+    def quarantine(self) -> DataFrame:
+        """Rejected rows: ``table_name``, ``src_row``, ``cells`` (text in sheet order) and ``problems``."""
+        problems = F.when(F.col("linked"), F.concat("parse_problems", "rule_problems")).otherwise(F.col("parse_problems"))
+        return self._set_aside(QUARANTINED).select("table_name", "src_row", "cells", problems.alias("problems"))
+
+    def orphans(self) -> DataFrame:
+        """Readable child rows whose trip text matches no load: ``table_name``, ``src_row`` and ``trip``."""
+        return self._set_aside(ORPHANED).select("table_name", "src_row", "trip")
+
+    def _set_aside(self, status: str) -> DataFrame:
+        out = None
+        for table in TABLES:
+            linked = F.lit(True) if table == "loads" else F.col("load_place").isNotNull()
+            rows = self.stored(table).where(F.col("status") == status).select(
+                F.lit(table).alias("table_name"), "src_row", "trip", "cells", "parse_problems", "rule_problems", linked.alias("linked")
+            )
+            out = rows if out is None else out.unionByName(rows)
+        return out
+
+
+def write_buckets(
+    spark: SparkSession, root: str, run_id: str, parent: Snapshot | None, touched: dict[str, list[int]]
+) -> DataFrame:
+    """List the buckets of a run's snapshot: those it wrote, and the parent's that it did not touch."""
+    listed = None
+    for table in TABLES:
+        written = stored_rows(spark, root, table, [run_path(root, table, run_id)])
+        counts = written.groupBy("run", "bucket").agg(
+            *[F.count_if(F.col("status") == s).alias(s) for s in (PUBLISHED, ORPHANED, QUARANTINED, BLANK)]
+        )
+        part = counts.select(F.lit(table).alias("table_name"), "*")
+        if parent:
+            kept = parent.buckets().where((F.col("table_name") == table) & ~F.col("bucket").isin(touched[table]))
+            part = part.unionByName(kept.select(part.columns))
+        listed = part if listed is None else listed.unionByName(part)
+    earlier = Window.partitionBy("table_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    listed = listed.withColumn("before", F.coalesce(F.sum(PUBLISHED).over(earlier), F.lit(0)))
+    path = f"{snapshot_dir(root, run_id)}/buckets"
+    listed.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_reports(snapshot: Snapshot, reports: dict[str, Report]) -> None:
+    """Compute reports from a snapshot's tables and store them as part of it."""
+    for name, report in reports.items():
+        found = report(*[snapshot.table(t) for t in TABLES])
+        found.write.mode("overwrite").parquet(f"{snapshot_dir(snapshot.root, snapshot.run_id)}/reports/{name}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its whole text, or return False when it already exists.
+
+    The text is written beside it first. Local and network disks then link the
+    file to its name, and other file systems (HDFS) rename it; neither replaces
+    a file that is there.
     """
-    run_id = run_id or new_run_id()
-    base = snapshot_dir(root, run_id)
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    for name, report in (reports or {}).items():
-        written = [spark.read.parquet(f"{base}/{t}") for t in TABLES]
-        report(*written).write.mode("overwrite").parquet(f"{base}/reports/{name}")
-    commit = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), sorted(tables))],
-        "run_id string, committed_at timestamp, tables array<string>",
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
-    return run_id
-
-
-def discard(spark: SparkSession, root: str, run_id: str, part: str = "") -> None:
-    """Remove the snapshot folder of a run, or one ``part`` of it. Only the job that began the run may do so."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_dir(root, run_id)}/{part}".rstrip("/"))
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest committed run, or None when nothing was published."""
+    target, fs = _file_system(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    fs.mkdirs(target.getParent())
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
     try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
-    except Exception as e:  # no commit log yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-    row = log.agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+        if fs.getUri().getScheme() == "file":
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        else:
+            context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+            keep_existing = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            context.rename(fs.makeQualified(draft), fs.makeQualified(target), keep_existing)
+    except Exception as e:
+        if not isinstance(e, FileExistsError) and "FileAlreadyExists" not in str(e):
+            raise
+        return False
+    finally:
+        fs.delete(draft, False)
+    return True
+
+
+def commit(snapshot: Snapshot) -> None:
+    """Make a snapshot the newest, or raise ``Overtaken`` when its number is taken."""
+    path = f"{snapshot.root.rstrip('/')}/{COMMITS}/{snapshot.number:012d}.json"
+    entry = {"number": snapshot.number, "run_id": snapshot.run_id, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    if not _create_once(snapshot.spark, path, json.dumps(entry)):
+        raise Overtaken(f"snapshot {snapshot.number} of {snapshot.root} was committed by another run")
+
+
+def discard(spark: SparkSession, root: str, run_id: str) -> None:
+    """Remove what an uncommitted run wrote. Only the job that began the run may do so."""
+    for path in (*[run_path(root, t, run_id) for t in TABLES], snapshot_dir(root, run_id)):
+        target, fs = _file_system(spark, path)
+        fs.delete(target, True)
+
+
+def commits(spark: SparkSession, root: str) -> list[Snapshot]:
+    """All committed snapshots, oldest first."""
+    path = f"{root.rstrip('/')}/{COMMITS}"
+    target, fs = _file_system(spark, path)
+    if not fs.exists(target):
+        return []
+    log = spark.read.schema("number bigint, run_id string").json(path)
+    return [Snapshot(spark, root, r["number"], r["run_id"]) for r in log.orderBy("number").collect()]
+
+
+def latest(spark: SparkSession, root: str) -> Snapshot | None:
+    """The newest snapshot, or None when nothing was published."""
+    return next(reversed(commits(spark, root)), None)
+
+
+def snapshot_of(spark: SparkSession, root: str, run_id: str | None = None) -> Snapshot:
+    """The newest snapshot, or that of ``run_id``."""
+    found = [s for s in commits(spark, root) if run_id in (None, s.run_id)]
+    if not found:
+        raise FileNotFoundError(f"nothing has been published under {root}" + (f" by run {run_id}" if run_id else ""))
+    return found[-1]
 
 
 def read_published(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
-    """One table of the newest committed snapshot (or of ``run_id``)."""
-    run_id = run_id or latest_run(spark, root)
-    if run_id is None:
-        raise FileNotFoundError(f"nothing has been published under {root}")
-    return spark.read.parquet(f"{snapshot_dir(root, run_id)}/{table}")
+    """``loads``, ``fuel_stops``, ``expenses``, ``quarantine`` or ``orphans`` of the newest snapshot (or of ``run_id``)."""
+    snapshot = snapshot_of(spark, root, run_id)
+    aside = {"quarantine": snapshot.quarantine, "orphans": snapshot.orphans}
+    return aside[table]() if table in aside else snapshot.table(table)
