@@ -14,6 +14,8 @@ searched for once, and the number patterns look only at the stretches found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -119,6 +121,13 @@ def _accounts(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _outside(weak: list[tuple[str, int, int]], strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The weak spans that no strict one overlaps: none that starts before their end reaches past their start."""
+    by_start = sorted((s, e) for _, s, e in strict)
+    starts, reach = [s for s, _ in by_start], [0, *accumulate((e for _, e in by_start), max)]
+    return [w for w in weak if reach[bisect_left(starts, w[2])] <= w[1]]
+
+
 def find_personal_data(text: str | None) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, score)`` of each span, by kind and then start; offsets count characters.
 
@@ -144,8 +153,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, float]]:
         weak += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text, start, end)]
         weak += [("national_id", *m.span()) for m in _NATIONAL_ID.finditer(text, start, end)]
     weak += [("iban", s, e) for s, e in _accounts(text)]
-    strict = list(spans)
-    spans += [w for w in weak if not any(s < w[2] and w[1] < e for _, s, e in strict)] if weak else []
+    spans += _outside(weak, spans)
 
     scored = []
     for kind, start, end in spans:
