@@ -13,77 +13,50 @@ sequences left open at a group's end stays the same at any input size.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from haulbook.llm.workspace import Workspace
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Expected tokens of a packing group: about 4,000 sequences of 2,048.
 GROUP_TOKENS = 1 << 23
-# Words kept per Python worker, about 200 MB, and texts tokenized at a time.
-_KEPT_WORDS = 800_000
 _TEXTS_AT_ONCE = 500
-# Byte-level BPE starts a new unit at the white space before a word, so texts are cut
-# there. White space of more than one character stays whole, with the word after it.
-_WHITE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_RARE_WHITE = re.compile(rf"[{_WHITE.replace(' ', '').replace(chr(92) + 'n', '')}]")
-_AS_IS = "\r"
+# Where a byte-level vocabulary splits a text before it merges bytes: contractions, letters,
+# numbers, other marks and white space. Public with the vocabulary.
+_SPLITS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def split_words(text: str) -> list[str]:
-    """Keys of a text's words: a word alone stands for a space and the word.
-
-    A key that starts with a line break stands for itself, and one that starts
-    with a carriage return for what follows it.
-    """
-    words = text.replace("\n", " \n").split(" ")
-    if "" in words or "\n\n" in text or _RARE_WHITE.search(text):
-        return [_AS_IS + w for w in _WORDS.findall(text)]
-    words[0] = _AS_IS + words[0]
-    return words
-
-
-def _spelled(key: str) -> str:
-    return key[1:] if key[0] == _AS_IS else key if key[0] == "\n" else " " + key
-
-
-class WordTokenizer:
-    """Token ids of whole texts, word by word, remembering frequent words."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._words: dict[str, bytes] = {}
-
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [split_words(t) for t in texts]
-        used = set().union(*split)
-        if len(self._words) > _KEPT_WORDS:  # the words of this batch stay, frequent ones among them
-            self._words = {w: self._words[w] for w in used.intersection(self._words)}
-        new = list(used.difference(self._words))
-        for w, e in zip(new, self._tokenizer.encode_batch_fast([*map(_spelled, new)], add_special_tokens=False)):
-            self._words[w] = array("I", e.ids).tobytes()
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+def _byte_values() -> dict[str, int]:
+    """The byte that each letter of the vocabulary stands for: printable ones themselves, the rest from 256 on."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)).difference(plain)))}
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> WordTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    return WordTokenizer(definition)
+def read_tokenizer(definition: str) -> tiktoken.Encoding:
+    """The encoding that a byte-level BPE tokenizer file describes, special tokens included.
+
+    Pairs are merged in the order of the ids they get, so the file has to list them in that order.
+    """
+    content = json.loads(definition)
+    vocabulary, letters = content["model"]["vocab"], _byte_values()
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's merges are not in the order of their ids")
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLITS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -99,13 +72,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     id_type = docs.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = _tokenizer(definition.value), end_id.to_bytes(4, "little")
+        tokenizer, end = read_tokenizer(definition.value), end_id.to_bytes(4, "little")
         for batch in batches:
             for i in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.slice(i, _TEXTS_AT_ONCE)
                 rows, took = [], []
-                for row, ids in enumerate(tokenizer.encode_batch([t or "" for t in part.column("text").to_pylist()])):
-                    ids += end
+                for row, text in enumerate(part.column("text")):
+                    ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                     for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                         took.append(row)
                         rows.append((piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))

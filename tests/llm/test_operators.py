@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -125,6 +127,15 @@ def test_personal_data():
     assert pii.mask_personal_data("to a@b.c now") == "to [EMAIL] now"
 
 
+def test_long_text_full_of_personal_data():
+    """A made-up log of several million characters takes seconds, since time is linear in the text."""
+    line = "from 10.1.2.3 call 269-555-3296 or 123-45-6789 (ssn), a@b.example\n"
+    started = time.process_time()
+    kinds = Counter(s[0] for s in pii.find_personal_data(line * 50_000))
+    assert kinds == dict.fromkeys(["email", "ip", "local_phone", "national_id"], 50_000)
+    assert time.process_time() - started < 30
+
+
 def test_account_numbers_end_at_their_length():
     """Capitals and numbers after an account number don't hide it. The numbers are published examples."""
     german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
@@ -201,18 +212,38 @@ def test_shuffle_is_a_permutation(spark, rows):
     assert sorted(r.p for r in spark.range(rows).select(position.alias("p")).collect()) == list(range(rows))
 
 
-def test_packing(docs, empty):
+def test_packing(docs, empty, rows):
+    """Every piece holds the library's ids, and every sequence is filled without gaps."""
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     found = packing.pack_documents(docs, 64, group_tokens=1 << 14).toPandas()
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence.length.sum() <= 64
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all()
-    assert found[found.id == 5].length.sum() == len(library.encode(EN + "!", add_special_tokens=False).ids) + 1
+    expected = Counter()
+    for row in rows:
+        ids = np.array([*library.encode(row[1] or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, (start, length) in enumerate(packing.cut(len(ids), 64)):
+            expected[row[0] if row[0] is not None else -1, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())] += 1
+    columns = [found.id.fillna(-1), found.piece, found.start, found.length, found.ids_crc32]
+    assert Counter(zip(*(c.astype(int) for c in columns))) == expected
     assert packing.pack_documents(empty).count() == 0
     sequence, _ = packing.sum_of_squares_packing(np.array([6, 6, 4, 4, 10]), 10)
     assert len(set(sequence)) == 3
 
 
+def test_token_ids_match_the_library():
+    """On random texts made of contractions, odd white space, rare letters and special tokens, whole and broken."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as f:
+        definition = f.read()
+    library, ours, rng = Tokenizer.from_str(definition), packing.read_tokenizer(definition), random.Random(2)
+    parts = ["'s", "'LL", " ", "  ", "\n", "\r", "\t", "\x85", "\xa0", "\u3000", "\x1c", "a", "word", "é", "1", "²", "中", "😀", ".", "<|endoftext|>", "<|end"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
+        assert ours.encode(text, allowed_special="all") == library.encode(text, add_special_tokens=False).ids
+    letters = ["a{0}b {0}{0} 1{0}".format(chr(c)) for c in range(0x11000) if not 0xD800 <= c < 0xE000]
+    assert [ours.encode(t) for t in letters] == [e.ids for e in library.encode_batch(letters, add_special_tokens=False)]
+
+
 def test_quality_rules(docs, empty, spark):
     found = {r.id: r for r in quality_rules.judge_quality(docs).collect() if r.id is not None}
     assert found[0].n_words == 0 and found[0].base_failed and not found[0].kept
