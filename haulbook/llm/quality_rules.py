@@ -2,10 +2,15 @@
 
 Each document becomes a short vector of transformed statistics. Per language and
 source, a minimum-covariance-determinant estimate finds where most documents
-lie, undisturbed by the junk among them: starting from medians and quartiles,
-each step keeps the share of documents nearest to the current estimate and
-takes mean and covariance from them alone. Documents are rejected by their
-Mahalanobis distance from the result.
+lie, undisturbed by the junk among them. It starts from three rough estimates.
+Each step keeps the share of documents nearest to the current estimate and takes
+mean and covariance from them alone, which makes the covariance's determinant
+smaller, until it stops falling. The start that reaches the smallest determinant
+counts. Documents are rejected by their Mahalanobis distance from the result.
+
+Small sources say little about themselves, so each source's estimate is drawn
+towards that of its language, and this one towards that of all documents; the
+more documents it rests on, the less.
 
 Everything is built-in column functions and grouped aggregates: texts are read
 once, the steps work on the vectors, and distances come from a Cholesky factor
@@ -15,20 +20,24 @@ written out as columns, so groups of any number and size stay distributed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulbook.llm.workspace import Workspace
 
-# Share of a group's documents that an estimate rests on, and how often it is refined.
+# Share of a group's documents that an estimate rests on.
 CORE_SHARE = 0.75
-STEPS = 3
+# Steps that every start gets before the best one of each group goes on alone.
+FIRST_STEPS = 2
+# An estimate is settled when a step lowers the logarithm of its determinant by less.
+SETTLED = 0.02
 # A document of a well-behaved group is rejected with about this probability.
 REJECT_PROBABILITY = 1e-4
-# Groups with fewer documents are judged by their language, or by all documents.
-MIN_GROUP = 200
+# An estimate from as many documents counts as much as the wider one it is drawn towards.
+BORROWED = 500
 
 # Each statistic's smallest spread: groups more alike than this aren't judged more strictly.
 VECTOR = {
@@ -39,6 +48,8 @@ VECTOR = {
     "capitals": 0.06,
     "marks": 0.06,
 }
+# The cell of all documents; the others are named by their language and source as JSON.
+ALL = "all"
 _WHITE = r"[ \t\n\x0B\f\r]"
 
 
@@ -102,64 +113,120 @@ def _chi_square(probability: float, dimensions: int) -> float:
     return dimensions * (1 - k + NormalDist().inv_cdf(probability) * math.sqrt(k)) ** 3
 
 
-def _with_factor(estimates: DataFrame, d: int) -> DataFrame:
-    """Add the Cholesky factor ``l_i_j`` of the covariances ``c_i_j``, row by row."""
-    for i in range(d):
-        for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
-            estimates = estimates.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return estimates.select("cell", *[f"m_{i}" for i in range(d)], *[f"l_{i}_{j}" for i in range(d) for j in range(i + 1)])
+_D = range(len(VECTOR))
+_PAIRS = [(i, j) for i in _D for j in range(i + 1)]
+
+
+def _with_factor(estimates: DataFrame) -> DataFrame:
+    """Add the Cholesky factor ``l_i_j`` of the covariances ``c_i_j``, row by row, and the logarithm of their determinant."""
+    for i, j in _PAIRS:
+        rest = F.col(f"c_{i}_{j}") - sum((F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)), F.lit(0.0))
+        estimates = estimates.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{j}_{j}"))
+    return estimates.withColumn("log_det", 2 * sum((F.log(f"l_{i}_{i}") for i in _D), F.lit(0.0)))
 
 
-def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance of a row's vector from its cell's estimate."""
-    names = list(VECTOR)
-    near = rows.join(estimates, "cell", "left")
-    for i, name in enumerate(names):
+def with_distance(rows: DataFrame, estimates: DataFrame, key: str = "cell") -> DataFrame:
+    """Join the estimates of a row's ``key`` and add ``distance``, the squared Mahalanobis distance of its vector."""
+    near = rows.join(estimates, key, "left")
+    for i, name in enumerate(VECTOR):
         done = sum((F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i)), F.lit(0.0))
         near = near.withColumn(f"z_{i}", (F.col(name) - F.col(f"m_{i}") - done) / F.col(f"l_{i}_{i}"))
-    return near.withColumn("distance", sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(names))), F.lit(0.0))).select(*rows.columns, "distance")
+    return near.withColumn("distance", sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in _D), F.lit(0.0)))
+
+
+def _covariances(columns: list[Column]) -> list[Column]:
+    return [F.covar_pop(columns[i], columns[j]).alias(f"v_{i}_{j}") for i, j in _PAIRS]
+
+
+def _estimates(moments: DataFrame, covariance: Callable[[int, int], Column], *keep: str) -> DataFrame:
+    """Means ``m_i`` and covariances ``c_i_j`` with the smallest spreads added, and their factor."""
+    floors = list(VECTOR.values())
+    found = [(covariance(i, j) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in _PAIRS]
+    return _with_factor(moments.select("cell", *keep, *[f"m_{i}" for i in _D], *found))
+
+
+def _starts(vectors: DataFrame, work: Workspace) -> DataFrame:
+    """Three rough estimates per cell, each around the medians.
+
+    The first has the quartiles' spreads and no correlation. The others take the
+    covariance of the standardized vectors after pulling in far values: by the
+    hyperbolic tangent of each, and by giving every vector the same length.
+    """
+    quartiles = vectors.groupBy("cell").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in VECTOR])
+    spreads = [F.sqrt(F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) + floor**2).alias(f"s_{i}") for i, (n, floor) in enumerate(VECTOR.items())]
+    middle = work.save(quartiles.select("cell", *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(VECTOR)], *spreads), "middle")
+    scaled = vectors.join(middle, "cell").select("cell", *[((F.col(n) - F.col(f"m_{i}")) / F.col(f"s_{i}")).alias(n) for i, n in enumerate(VECTOR)])
+    length = F.sqrt(sum((F.col(n) * F.col(n) for n in VECTOR), F.lit(1e-9)))
+    scaled = scaled.withColumn("length", length)
+    bounded = {"tanh": [F.tanh(n) for n in VECTOR], "sign": [F.col(n) / F.col("length") for n in VECTOR]}
+    by_kind = [F.struct(*_covariances(columns)).alias(kind) for kind, columns in bounded.items()]
+    rough = work.save(scaled.groupBy("cell").agg(*by_kind).join(middle, "cell"), "rough")
+
+    def scale(i: int, j: int) -> Column:
+        return F.col(f"s_{i}") * F.col(f"s_{j}")
+
+    starts = _estimates(rough, lambda i, j: scale(i, j) if i == j else F.lit(0.0)).withColumn("start", F.lit(0))
+    for number, kind in enumerate(bounded, 1):
+        start = _estimates(rough, lambda i, j: scale(i, j) * F.col(f"{kind}.v_{i}_{j}"))
+        starts = starts.unionByName(start.withColumn("start", F.lit(number)))
+    return work.save(starts, "estimates")
+
+
+def _step(vectors: DataFrame, estimates: DataFrame, work: Workspace) -> DataFrame:
+    """New estimates per ``cell`` and ``start`` from the share of vectors nearest to the old ones."""
+    keys = ["cell", "start"]
+    limits = with_distance(vectors, estimates).groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+    limited = work.save(estimates.join(limits, keys), "limits")
+    core = with_distance(vectors, limited).where("distance <= limit")
+    moments = core.groupBy(*keys).agg(*[F.avg(n).alias(f"m_{i}") for i, n in enumerate(VECTOR)], *_covariances([F.col(n) for n in VECTOR]))
+    # The core of a normal sample spreads less than the whole; scale it back.
+    inflate = CORE_SHARE / _core_mass(_chi_square(CORE_SHARE, len(VECTOR)), len(VECTOR))
+    return work.save(_estimates(moments, lambda i, j: F.col(f"v_{i}_{j}") * inflate, "start"), "estimates")
+
+
+def _best(estimates: DataFrame) -> DataFrame:
+    """The estimate with the smallest determinant of every cell."""
+    order = Window.partitionBy("cell").orderBy("log_det", "start")
+    return estimates.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place")
 
 
 def robust_estimates(vectors: DataFrame, work: Workspace) -> DataFrame:
-    """Minimum-covariance-determinant estimate per ``cell``: means and a Cholesky factor."""
-    names, floors = list(VECTOR), list(VECTOR.values())
-    d = len(names)
-    quartiles = vectors.groupBy("cell").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names])
-    start = quartiles.select(
-        "cell",
-        *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(names)],
-        *[
-            (F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
-            for i, n in enumerate(names)
-            for j in range(i + 1)
-        ],
-    )
-    estimates = work.save(_with_factor(start, d), "estimates")
-    expected = _chi_square(CORE_SHARE, d)
-    for _ in range(STEPS):
-        measured = with_distance(vectors, estimates)
-        # Written, so that Spark knows the size and need not shuffle the documents by cell to join it.
-        limits = measured.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        limits = work.save(limits, "limits")
-        core = measured.join(limits, "cell").where("distance <= limit")
-        moments = core.groupBy("cell").agg(
-            *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-            *[F.covar_pop(a, names[j]).alias(f"v_{i}_{j}") for i, a in enumerate(names) for j in range(i + 1)],
-        )
-        # The core of a normal sample spreads less than the whole; scale it back.
-        inflate = CORE_SHARE / _core_mass(expected, d)
-        covariances = moments.select(
-            "cell",
-            *[f"m_{i}" for i in range(d)],
-            *[
-                (F.col(f"v_{i}_{j}") * inflate + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
-                for i in range(d)
-                for j in range(i + 1)
-            ],
-        )
-        estimates = work.save(_with_factor(covariances, d), "estimates")
-    return estimates
+    """Minimum-covariance-determinant estimate per ``cell``: means, covariances, their factor and determinant.
+
+    Ends because every further round needs a determinant that falls by a fixed
+    share, and the smallest spreads keep determinants above zero.
+    """
+    estimates = _starts(vectors, work)
+    for _ in range(FIRST_STEPS):
+        estimates = _step(vectors, estimates, work)
+    best = work.save(_best(estimates), "best")
+    while True:
+        refined = _step(vectors, best, work)
+        before = best.select("cell", F.col("log_det").alias("before"))
+        falls = refined.join(before, "cell").where(F.col("log_det") < F.col("before") - SETTLED)
+        moving = falls.limit(1).count()
+        best = work.save(_best(refined.unionByName(best.withColumn("start", F.lit(-1)))).withColumn("start", F.lit(0)), "best")
+        if not moving:
+            return best
+
+
+def drawn_together(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per ``group``, its own estimate drawn towards its language's, and that one towards that of all documents.
+
+    ``groups`` names the ``own`` and ``wide`` cells with their sizes.
+    """
+    values = [*[f"m_{i}" for i in _D], *[f"c_{i}_{j}" for i, j in _PAIRS]]
+    near = groups.withColumn("all", F.lit(ALL))
+    for level in ("own", "wide", "all"):
+        near = near.join(estimates.select(F.col("cell").alias(level), F.struct(*values).alias(f"of_{level}")), level)
+
+    def weighted(size: str, narrow: Column, wide: Column) -> Column:
+        return (F.col(size) * narrow + BORROWED * wide) / (F.col(size) + BORROWED)
+
+    drawn = [
+        weighted("size", F.col(f"of_own.{v}"), weighted("wide_size", F.col(f"of_wide.{v}"), F.col(f"of_all.{v}"))).alias(v) for v in values
+    ]
+    return _with_factor(near.select("group", *drawn))
 
 
 def _core_mass(limit: float, dimensions: int) -> float:
@@ -188,7 +255,7 @@ def judge_quality(
     result, and other columns are ignored.
     """
     rows = _grouped(docs, text_column, group_columns).withColumn("id", F.col("doc").getField(id_column)).drop("doc")
-    return _judge(rows, min_words, max_repeat_share).drop("group", "cell", *VECTOR)
+    return _judge(rows, min_words, max_repeat_share).drop("group", *VECTOR)
 
 
 def drop_rejected_documents(
@@ -230,16 +297,10 @@ def _judge(rows: DataFrame, min_words: int, max_repeat_share: float) -> DataFram
     own = F.to_json("group", {"ignoreNullFields": "false"})
     wide = F.to_json(F.struct(F.col("group.g0").alias("g0")), {"ignoreNullFields": "false"})
     sizes = sound.groupBy("group").agg(F.count("*").alias("size")).withColumns({"own": own, "wide": wide})
-    wider = sizes.groupBy("wide").agg(F.sum("size").alias("wide_size"))
-    cells = sizes.join(wider, "wide").withColumn(
-        "cell", F.when(F.col("size") >= MIN_GROUP, F.col("own")).when(F.col("wide_size") >= MIN_GROUP, F.col("wide")).otherwise("all")
-    )
-    cells = work.save(cells.select("group", "own", "wide", "cell"), "cells")
-    # A wider cell rests on all its documents, also on those of sources that are judged on their own.
-    within = cells.select("group", F.explode(F.array("own", "wide", F.lit("all"))).alias("cell"))
-    members = work.save(within.join(cells.select("cell").distinct(), "cell", "left_semi"), "members")
-    estimates = robust_estimates(sound.join(members, "group").select("cell", *VECTOR), work)
-    placed = judged.join(cells.select("group", "cell"), "group", "left")
+    groups = work.save(sizes.join(sizes.groupBy("wide").agg(F.sum("size").alias("wide_size")), "wide"), "groups")
+    cells = groups.select("group", F.explode(F.array("own", "wide", F.lit(ALL))).alias("cell"))
+    vectors = work.save(sound.join(cells, "group").select("cell", *VECTOR), "vectors")
+    estimates = work.save(drawn_together(groups, robust_estimates(vectors, work)), "drawn")
     limit = _chi_square(1 - REJECT_PROBABILITY, len(VECTOR))
-    measured = with_distance(placed, estimates).withColumn("distance", F.when(~F.col("base_failed"), F.col("distance")))
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
+    measured = with_distance(judged, estimates, "group").withColumn("distance", F.when(~F.col("base_failed"), F.col("distance")))
+    return measured.select(*judged.columns, "distance").withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))

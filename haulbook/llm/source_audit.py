@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ PARTS = 1_000_000_000
 # Terms that one Python worker counts before it hands them on.
 _COUNTED_TERMS = 400_000
 _BATCH_ROWS = 50_000
+# Nodes of the tree that a task holds before it works out their corrections.
+_TREE_NODES = 500_000
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
@@ -75,8 +78,8 @@ def count_terms(texts: DataFrame) -> DataFrame:
     )
 
 
-def gap(p: int, q: int) -> int:
-    """What one term adds to the difference of two sources."""
+def gap(p: int | np.ndarray, q: int | np.ndarray) -> int | np.ndarray:
+    """What one term adds to the difference of two sources, or several terms each."""
     return (p - q) * (p - q) // (p + q)
 
 
@@ -92,37 +95,63 @@ def _share(uses: str, total: str, terms: str) -> Column:
 def walk_tree(rows: Iterable[tuple[str, list[tuple[str, int, int]], int]]) -> Iterator[tuple[str, str, str, int]]:
     """Corrections ``(lang, source, other, value)`` from sorted rows ``(lang, path, times)``.
 
-    A path lists ``(source, share, share of an unseen term)``. A node is done
-    when a row leaves it: its count is then final and moves up to its parent.
+    A path lists ``(source, share, share of an unseen term)``. When a row leaves
+    a node, its count is final and moves up to its parent. The tree of a
+    language is settled in parts of bounded size.
     """
     path: list[tuple[str, int, int]] = []
+    places: list[int] = []
+    nodes: list[tuple[str, int, int]] = []
+    parents: list[int] = []
     times: list[int] = []
-    found: dict[tuple[str, str], int] = defaultdict(int)
     current = None
 
     def leave(depth: int) -> None:
-        while len(path) > depth:
-            (source, p, p0), n = path.pop(), times.pop()
-            for other, q, q0 in path:
-                found[other, source] += n * (gap(p, q) - gap(p, q0) - gap(p0, q) + gap(p0, q0))
-            if times:
-                times[-1] += n
+        while len(places) > depth:
+            path.pop()
+            node = places.pop()
+            if places:
+                times[places[-1]] += times[node]
 
     for lang, row, n in rows:
-        if lang != current:
+        if lang != current or len(nodes) >= _TREE_NODES:
             leave(0)
-            yield from ((current, a, b, v) for (a, b), v in found.items())
-            found.clear()
+            yield from ((current, a, b, v) for a, b, v in _settled(nodes, parents, times))
+            for done in (nodes, parents, times):
+                done.clear()
             current = lang
         shared = 0
         while shared < min(len(path), len(row)) and path[shared] == row[shared]:
             shared += 1
         leave(shared)
+        for step in row[shared:]:
+            parents.append(places[-1] if places else -1)
+            places.append(len(nodes))
+            nodes.append(step)
+            times.append(0)
         path += row[shared:]
-        times += [0] * (len(row) - shared)
-        times[-1] += n
+        times[places[-1]] += n
     leave(0)
-    yield from ((current, a, b, v) for (a, b), v in found.items())
+    yield from ((current, a, b, v) for a, b, v in _settled(nodes, parents, times))
+
+
+def _settled(nodes: list[tuple[str, int, int]], parents: list[int], times: list[int]) -> list[tuple[str, str, int]]:
+    """The corrections ``(source, other, value)`` of every node with each node above it, all nodes one level at a time."""
+    if not nodes:
+        return []
+    names, shares, unseen = zip(*nodes)
+    sources = list(dict.fromkeys(names))
+    codes = dict(zip(sources, range(len(sources))))
+    source, p, p0, up, n = (np.array(x, np.int64) for x in ([codes[s] for s in names], shares, unseen, parents, times))
+    sums = np.zeros(len(sources) ** 2, np.int64)
+    node, above = np.arange(len(nodes)), up
+    while len(node := node[above >= 0]):
+        above = above[above >= 0]
+        q, q0 = p[above], p0[above]
+        value = gap(p[node], q) - gap(p[node], q0) - gap(p0[node], q) + gap(p0[node], q0)
+        np.add.at(sums, source[above] * len(sources) + source[node], n[node] * value)
+        above = up[above]
+    return [(sources[i // len(sources)], sources[i % len(sources)], int(sums[i])) for i in np.flatnonzero(sums)]
 
 
 def tree_corrections(occurrences: DataFrame) -> DataFrame:
@@ -138,8 +167,11 @@ def tree_corrections(occurrences: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                for lang, path, times in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield lang, [(s["source"], s["p"], s["p0"]) for s in path], times
+                lang, path, times = batch.columns
+                steps = path.flatten()
+                steps = list(zip(*(steps.field(name).to_pylist() for name in ("source", "p", "p0"))))
+                end = np.cumsum(path.value_lengths().to_numpy()).tolist()
+                yield from zip(lang.to_pylist(), map(steps.__getitem__, map(slice, [0, *end], end)), times.to_pylist())
 
         part = []
         for found in walk_tree(rows()):

@@ -28,6 +28,7 @@ from haulbook.llm import (
     url_filter,
 )
 from haulbook.llm.queries import fold, read_table
+from haulbook.llm.workspace import Workspace
 from tests.conftest import data_dir
 
 EN = "The quick brown fox jumps over the lazy dog and then it sleeps under the old tree near the river. "
@@ -256,6 +257,36 @@ def test_quality_rules(docs, empty, spark):
     assert quality_rules.judge_quality(empty).count() == quality_rules.drop_rejected_documents(empty).count() == 0
 
 
+def test_smallest_determinant_is_found(spark):
+    """Against numpy, which refines hundreds of random starts, on made-up correlated vectors with a fifth of far ones."""
+    rng = np.random.default_rng(4)
+    d, names, floors = len(quality_rules.VECTOR), list(quality_rules.VECTOR), np.diag(np.square(list(quality_rules.VECTOR.values())))
+    clean = rng.normal(size=(160, d)) @ rng.normal(size=(d, d))
+    vectors = np.vstack([clean, rng.normal(6, 0.3, size=(40, d))])
+    core = int(len(vectors) * quality_rules.CORE_SHARE)
+    inflate = quality_rules.CORE_SHARE / quality_rules._core_mass(quality_rules._chi_square(quality_rules.CORE_SHARE, d), d)
+
+    def estimate(rows):
+        return rows.mean(axis=0), np.cov(rows.T, bias=True) * inflate + floors
+
+    def refined(rows):
+        for _ in range(50):
+            mean, covariance = estimate(rows)
+            away = vectors - mean
+            rows = vectors[np.argsort(np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away))[:core]]
+        return estimate(rows)
+
+    best = min((refined(vectors[rng.choice(len(vectors), d + 1, replace=False)]) for _ in range(300)), key=lambda e: np.linalg.det(e[1]))
+    table = spark.createDataFrame([("a", *map(float, v)) for v in vectors], ["cell", *names])
+    found = quality_rules.robust_estimates(table, Workspace(spark, "test")).first()
+    assert found.log_det == pytest.approx(np.linalg.slogdet(best[1])[1], abs=0.05)
+    assert [found[f"m_{i}"] for i in range(d)] == pytest.approx(best[0], abs=0.1)
+    away = vectors - best[0]
+    expected = np.einsum("ij,jk,ik->i", away, np.linalg.inv(best[1]), away)
+    ours = quality_rules.with_distance(table, spark.createDataFrame([found])).toPandas().distance.to_numpy()
+    assert np.sort(ours) == pytest.approx(np.sort(expected), rel=0.1, abs=0.5)
+
+
 def test_junk_is_told_from_clean_documents(spark):
     """On labelled documents of the half that the rejection limit was not chosen on."""
     folder = data_dir("sf0.1")
