@@ -134,6 +134,11 @@ def with_distance(rows: DataFrame, estimates: DataFrame, key: str = "cell") -> D
     return near.withColumn("distance", sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in _D), F.lit(0.0)))
 
 
+def _keep(work: Workspace, per_group: DataFrame, name: str) -> DataFrame:
+    """Write a table with a row per group as one file, so that its size tells Spark to send it to the documents, not them to it."""
+    return work.save(per_group.repartition(1), name)
+
+
 def _covariances(columns: list[Column]) -> list[Column]:
     return [F.covar_pop(columns[i], columns[j]).alias(f"v_{i}_{j}") for i, j in _PAIRS]
 
@@ -154,13 +159,13 @@ def _starts(vectors: DataFrame, work: Workspace) -> DataFrame:
     """
     quartiles = vectors.groupBy("cell").agg(*[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in VECTOR])
     spreads = [F.sqrt(F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) + floor**2).alias(f"s_{i}") for i, (n, floor) in enumerate(VECTOR.items())]
-    middle = work.save(quartiles.select("cell", *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(VECTOR)], *spreads), "middle")
+    middle = _keep(work, quartiles.select("cell", *[F.col(n)[1].alias(f"m_{i}") for i, n in enumerate(VECTOR)], *spreads), "middle")
     scaled = vectors.join(middle, "cell").select("cell", *[((F.col(n) - F.col(f"m_{i}")) / F.col(f"s_{i}")).alias(n) for i, n in enumerate(VECTOR)])
     length = F.sqrt(sum((F.col(n) * F.col(n) for n in VECTOR), F.lit(1e-9)))
     scaled = scaled.withColumn("length", length)
     bounded = {"tanh": [F.tanh(n) for n in VECTOR], "sign": [F.col(n) / F.col("length") for n in VECTOR]}
     by_kind = [F.struct(*_covariances(columns)).alias(kind) for kind, columns in bounded.items()]
-    rough = work.save(scaled.groupBy("cell").agg(*by_kind).join(middle, "cell"), "rough")
+    rough = _keep(work, scaled.groupBy("cell").agg(*by_kind).join(middle, "cell"), "rough")
 
     def scale(i: int, j: int) -> Column:
         return F.col(f"s_{i}") * F.col(f"s_{j}")
@@ -169,19 +174,19 @@ def _starts(vectors: DataFrame, work: Workspace) -> DataFrame:
     for number, kind in enumerate(bounded, 1):
         start = _estimates(rough, lambda i, j: scale(i, j) * F.col(f"{kind}.v_{i}_{j}"))
         starts = starts.unionByName(start.withColumn("start", F.lit(number)))
-    return work.save(starts, "estimates")
+    return _keep(work, starts, "estimates")
 
 
 def _step(vectors: DataFrame, estimates: DataFrame, work: Workspace) -> DataFrame:
     """New estimates per ``cell`` and ``start`` from the share of vectors nearest to the old ones."""
     keys = ["cell", "start"]
     limits = with_distance(vectors, estimates).groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-    limited = work.save(estimates.join(limits, keys), "limits")
+    limited = _keep(work, estimates.join(limits, keys), "limits")
     core = with_distance(vectors, limited).where("distance <= limit")
     moments = core.groupBy(*keys).agg(*[F.avg(n).alias(f"m_{i}") for i, n in enumerate(VECTOR)], *_covariances([F.col(n) for n in VECTOR]))
     # The core of a normal sample spreads less than the whole; scale it back.
     inflate = CORE_SHARE / _core_mass(_chi_square(CORE_SHARE, len(VECTOR)), len(VECTOR))
-    return work.save(_estimates(moments, lambda i, j: F.col(f"v_{i}_{j}") * inflate, "start"), "estimates")
+    return _keep(work, _estimates(moments, lambda i, j: F.col(f"v_{i}_{j}") * inflate, "start"), "estimates")
 
 
 def _best(estimates: DataFrame) -> DataFrame:
@@ -199,13 +204,13 @@ def robust_estimates(vectors: DataFrame, work: Workspace) -> DataFrame:
     estimates = _starts(vectors, work)
     for _ in range(FIRST_STEPS):
         estimates = _step(vectors, estimates, work)
-    best = work.save(_best(estimates), "best")
+    best = _keep(work, _best(estimates), "best")
     while True:
         refined = _step(vectors, best, work)
         before = best.select("cell", F.col("log_det").alias("before"))
         falls = refined.join(before, "cell").where(F.col("log_det") < F.col("before") - SETTLED)
         moving = falls.limit(1).count()
-        best = work.save(_best(refined.unionByName(best.withColumn("start", F.lit(-1)))).withColumn("start", F.lit(0)), "best")
+        best = _keep(work, _best(refined.unionByName(best.withColumn("start", F.lit(-1)))).withColumn("start", F.lit(0)), "best")
         if not moving:
             return best
 
@@ -297,10 +302,10 @@ def _judge(rows: DataFrame, min_words: int, max_repeat_share: float) -> DataFram
     own = F.to_json("group", {"ignoreNullFields": "false"})
     wide = F.to_json(F.struct(F.col("group.g0").alias("g0")), {"ignoreNullFields": "false"})
     sizes = sound.groupBy("group").agg(F.count("*").alias("size")).withColumns({"own": own, "wide": wide})
-    groups = work.save(sizes.join(sizes.groupBy("wide").agg(F.sum("size").alias("wide_size")), "wide"), "groups")
+    groups = _keep(work, sizes.join(sizes.groupBy("wide").agg(F.sum("size").alias("wide_size")), "wide"), "groups")
     cells = groups.select("group", F.explode(F.array("own", "wide", F.lit(ALL))).alias("cell"))
     vectors = work.save(sound.join(cells, "group").select("cell", *VECTOR), "vectors")
-    estimates = work.save(drawn_together(groups, robust_estimates(vectors, work)), "drawn")
+    estimates = _keep(work, drawn_together(groups, robust_estimates(vectors, work)), "drawn")
     limit = _chi_square(1 - REJECT_PROBABILITY, len(VECTOR))
     measured = with_distance(judged, estimates, "group").withColumn("distance", F.when(~F.col("base_failed"), F.col("distance")))
     return measured.select(*judged.columns, "distance").withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
