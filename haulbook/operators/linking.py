@@ -21,16 +21,15 @@ EMPTY_PROBLEMS = "cast(array() as array<struct<column_name:string,rule:string>>)
 DAY_AND_PLACE = r"(?s)^([0-9/-]+) to (.+)\z"
 
 
-def number_loads(checked_loads: DataFrame) -> DataFrame:
-    """Valid loads with ``load_id`` (1..N in sheet order) and their trip key.
+def valid_loads(checked_loads: DataFrame) -> DataFrame:
+    """Loads that break no rule: ``src_row``, the typed load columns and their trip key ``trip``."""
+    valid = with_flags(checked_loads).where(F.col("valid"))
+    return valid.select("src_row", *LOAD_COLUMNS, trip_key("load_date", "dropoff_location").alias("trip"))
 
-    Columns: ``load_id``, ``src_row``, the typed load columns and ``trip``.
-    """
-    valid = with_flags(checked_loads).where(F.col("valid")).select("src_row", *LOAD_COLUMNS)
-    numbered = dense_ids(valid, "src_row", "load_id")
-    return numbered.select(
-        "load_id", "src_row", *LOAD_COLUMNS, trip_key("load_date", "dropoff_location").alias("trip")
-    )
+
+def number_loads(loads: DataFrame) -> DataFrame:
+    """Valid loads with ``load_id``: 1..N in sheet order."""
+    return dense_ids(loads, "src_row", "load_id")
 
 
 def assign_load_ids(numbered_loads: DataFrame) -> DataFrame:
@@ -70,19 +69,14 @@ def matched_rows(linked: DataFrame, columns: list[str]) -> DataFrame:
     return linked.where(F.col("valid") & F.col("load_id").isNotNull()).select("src_row", "load_id", *columns)
 
 
-def _resolve(linked: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    matched = matched_rows(linked, columns)
-    return dense_ids(matched, "src_row", id_col).select(id_col, "load_id", *columns)
-
-
-def resolve_fuel_stops(linked_fuel: DataFrame) -> DataFrame:
-    """The published ``fuel_stops`` table: valid, matched fuel rows with dense ``fuel_id``."""
-    return _resolve(linked_fuel, "fuel_id", FUEL_COLUMNS)
+def resolve_fuel_stops(fuel_rows: DataFrame) -> DataFrame:
+    """The published ``fuel_stops`` table: matched fuel rows with dense ``fuel_id``."""
+    return dense_ids(fuel_rows, "src_row", "fuel_id").select("fuel_id", "load_id", *FUEL_COLUMNS)
 
 
-def resolve_expenses(linked_expenses: DataFrame) -> DataFrame:
-    """The published ``expenses`` table: valid, matched receipts with dense ``expense_id``."""
-    return _resolve(linked_expenses, "expense_id", EXPENSE_COLUMNS)
+def resolve_expenses(expense_rows: DataFrame) -> DataFrame:
+    """The published ``expenses`` table: matched receipts with dense ``expense_id``."""
+    return dense_ids(expense_rows, "src_row", "expense_id").select("expense_id", "load_id", *EXPENSE_COLUMNS)
 
 
 def loads_table(numbered_loads: DataFrame) -> DataFrame:

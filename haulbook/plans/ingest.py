@@ -44,35 +44,41 @@ def _no_stage(name: str, df: DataFrame) -> DataFrame:
 class Ingest:
     """Lazily built ingest frames for one set of tabs.
 
-    ``stage``, when given, is called on the frames that several outputs share
-    (typed rows, numbered loads and linked child rows) and returns the frame to use in
-    their place. A publishing job passes a function that writes the frame to
-    the run's shared folder and reads it back: each tab is then scanned,
-    typed and joined once, later stages read the written table, and a lost
-    executor costs a re-read instead of a recomputation from the raw tabs.
+    ``stage``, when given, writes a frame that several parts of a plan read and
+    returns the written table: the numbered loads, and child rows before they
+    are numbered. Everything else is read from the tabs in the same plan, so a
+    report types only the columns it needs and writes no copy of a tab.
+
+    Numbering costs a shuffle and a written table. With ``numbered=False`` the
+    loads keep their sheet row as ``load_id``: enough for reports that only ask
+    which rows belong to a load, or to the same one.
     """
 
-    def __init__(self, tabs: SheetTabs, stage: Stage | None = None):
+    def __init__(self, tabs: SheetTabs, stage: Stage | None = None, numbered: bool = True):
         self.tabs = tabs
-        self._stage = stage or _no_stage
+        self.stage = stage or _no_stage
+        self._numbered = numbered
 
     # Typing and validation -------------------------------------------------
     @cached_property
     def checked_loads(self) -> DataFrame:
-        return self._stage("checked_loads", cleaning.check_loads(self.tabs.loads))
+        return cleaning.check_loads(self.tabs.loads)
 
     @cached_property
     def checked_fuel(self) -> DataFrame:
-        return self._stage("checked_fuel", cleaning.check_fuel_stops(self.tabs.fuel))
+        return cleaning.check_fuel_stops(self.tabs.fuel)
 
     @cached_property
     def checked_expenses(self) -> DataFrame:
-        return self._stage("checked_expenses", cleaning.check_expenses(self.tabs.expenses))
+        return cleaning.check_expenses(self.tabs.expenses)
 
     # Numbering and linking -------------------------------------------------
     @cached_property
     def numbered_loads(self) -> DataFrame:
-        return self._stage("numbered_loads", linking.number_loads(self.checked_loads))
+        valid = linking.valid_loads(self.checked_loads)
+        if not self._numbered:
+            return valid.withColumn("load_id", F.col("src_row"))
+        return self.stage("numbered_loads", linking.number_loads(self.stage("valid_loads", valid)))
 
     @cached_property
     def key_map(self) -> DataFrame:
@@ -80,13 +86,11 @@ class Ingest:
 
     @cached_property
     def linked_fuel(self) -> DataFrame:
-        linked = linking.link_children(self.checked_fuel, self.key_map)
-        return self._stage("linked_fuel", linked)
+        return linking.link_children(self.checked_fuel, self.key_map)
 
     @cached_property
     def linked_expenses(self) -> DataFrame:
-        linked = linking.link_children(self.checked_expenses, self.key_map)
-        return self._stage("linked_expenses", linked)
+        return linking.link_children(self.checked_expenses, self.key_map)
 
     # Matched child rows without ids, for reports -------------------------------
     @cached_property
@@ -104,11 +108,11 @@ class Ingest:
 
     @cached_property
     def fuel_stops(self) -> DataFrame:
-        return linking.resolve_fuel_stops(self.linked_fuel)
+        return linking.resolve_fuel_stops(self.stage("fuel_rows", self.fuel_rows))
 
     @cached_property
     def expenses(self) -> DataFrame:
-        return linking.resolve_expenses(self.linked_expenses)
+        return linking.resolve_expenses(self.stage("expense_rows", self.expense_rows))
 
     def published(self) -> dict[str, DataFrame]:
         return {"loads": self.loads, "fuel_stops": self.fuel_stops, "expenses": self.expenses}

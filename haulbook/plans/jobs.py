@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from haulbook.operators import comparison, expenses, profitability, quality
 from haulbook.plans import publishing
-from haulbook.plans.ingest import TABLE_ORDER, Ingest
+from haulbook.plans.ingest import TABLE_ORDER
+from haulbook.plans.queries import ingest_of, written_profit
 from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, SHEET_COLUMNS, SHEETS
 from haulbook.session import new_run_dir
 from haulbook.sources import published as pub
@@ -102,8 +103,7 @@ def full_refresh(
 
 
 def _comparison_csv(spark: SparkSession, sheets_dir: str, mode: str, target: str | None) -> DataFrame:
-    ing = Ingest(read_sheets(spark, sheets_dir))
-    profit = profitability.load_profitability(ing.loads, ing.fuel_stops, ing.expenses, cost_mode=mode)
+    profit = written_profit(ingest_of(spark, sheets_dir), mode)
     # At most three rows: cut the lineage once, then export and return the same rows.
     summary = comparison.trip_comparison_summary(profit).checkpoint()
     target = target or new_run_dir(spark, "comparison")

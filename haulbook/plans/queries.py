@@ -18,19 +18,36 @@ from haulbook.operators.cleaning import clean_expenses as _clean_expenses
 from haulbook.operators.cleaning import clean_fuel_stops as _clean_fuel_stops
 from haulbook.operators.cleaning import clean_loads as _clean_loads
 from haulbook.plans.ingest import Ingest, stager
+from haulbook.schema import LOAD_SHEET
 from haulbook.session import new_run_dir
-from haulbook.sources.sheets import read_sheet, read_sheets
+from haulbook.sources.sheets import SheetTabs, read_sheet, read_sheets
 
 
 def ingest_of(spark: SparkSession, sheets_dir: str) -> Ingest:
-    """The ingest of one query: each tab is read and typed once, into a fresh shared folder."""
+    """The ingest of a query that returns ids. Only the loads are written, into a fresh shared folder."""
     return Ingest(read_sheets(spark, sheets_dir), stage=stager(spark, new_run_dir(spark, "query")))
 
 
+def rows_of(spark: SparkSession, sheets_dir: str) -> Ingest:
+    """The ingest of a query that returns no ids: nothing is numbered or written."""
+    return Ingest(read_sheets(spark, sheets_dir), numbered=False)
+
+
+def loads_of(spark: SparkSession, sheets_dir: str, numbered: bool = False) -> Ingest:
+    """The ingest of a query that reads the loads tab alone."""
+    tabs = SheetTabs(read_sheet(spark, sheets_dir, LOAD_SHEET), None, None)
+    return Ingest(tabs, stager(spark, new_run_dir(spark, "query")) if numbered else None, numbered)
+
+
 def _profit(ing: Ingest, mode: str = profitability.EXACT) -> DataFrame:
     return profitability.load_profitability(ing.loads, ing.fuel_rows, ing.expense_rows, cost_mode=mode)
 
 
+def written_profit(ing: Ingest, mode: str = profitability.EXACT) -> DataFrame:
+    """Per-load profit, written once for reports that read it several times."""
+    return ing.stage("load_profitability", _profit(ing, mode))
+
+
 # Ingest ---------------------------------------------------------------------
 
 
@@ -51,12 +68,12 @@ def clean_expenses(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def assign_load_ids(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Dense load ids of the valid loads, in sheet order."""
-    return ingest_of(spark, sheets_dir).numbered_loads.select("src_row", "load_id")
+    return loads_of(spark, sheets_dir, numbered=True).numbered_loads.select("src_row", "load_id")
 
 
 def trip_key_map(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Trip key -> receiving load, with the number of loads holding the key."""
-    return ingest_of(spark, sheets_dir).key_map
+    return loads_of(spark, sheets_dir, numbered=True).key_map
 
 
 def resolve_fuel_stops(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -71,7 +88,7 @@ def resolve_expenses(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Readable fuel and expense rows whose trip text matches no load."""
-    return ingest_of(spark, sheets_dir).orphans
+    return rows_of(spark, sheets_dir).orphans
 
 
 def suggest_trip_links(spark: SparkSession, sheets_dir: str, max_days: int = 1) -> DataFrame:
@@ -82,12 +99,12 @@ def suggest_trip_links(spark: SparkSession, sheets_dir: str, max_days: int = 1)
 
 def constraint_violations(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Every broken parsing or table rule that blocks publishing."""
-    return ingest_of(spark, sheets_dir).violations
+    return rows_of(spark, sheets_dir).violations
 
 
 def ingest_summary(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """One-row account of an ingest run."""
-    return ingest_of(spark, sheets_dir).summary()
+    return rows_of(spark, sheets_dir).summary()
 
 
 # Profitability ----------------------------------------------------------------
@@ -111,22 +128,22 @@ def load_profitability_fanout(spark: SparkSession, sheets_dir: str) -> DataFrame
 
 def route_performance(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Lane averages of per-trip ratios; best lane first."""
-    return profitability.route_performance(_profit(ingest_of(spark, sheets_dir)))
+    return profitability.route_performance(_profit(rows_of(spark, sheets_dir)))
 
 
 def route_performance_fanout(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Lane averages on the multiplied per-load sums."""
-    return profitability.route_performance(_profit(ingest_of(spark, sheets_dir), profitability.FANOUT))
+    return profitability.route_performance(_profit(rows_of(spark, sheets_dir), profitability.FANOUT))
 
 
 def trip_profit_series(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Mean net profit per chart label (destination and month-day)."""
-    return profitability.trip_profit_series(_profit(ingest_of(spark, sheets_dir)))
+    return profitability.trip_profit_series(_profit(rows_of(spark, sheets_dir)))
 
 
 def destination_ranking(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Destinations by the mean of their lanes' average profit per mile."""
-    routes = profitability.route_performance(_profit(ingest_of(spark, sheets_dir)))
+    routes = profitability.route_performance(_profit(rows_of(spark, sheets_dir)))
     return profitability.destination_ranking(routes)
 
 
@@ -137,22 +154,22 @@ def lowest_profit_trips(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def monthly_profit(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Revenue, costs and profit per month of the load date."""
-    return profitability.monthly_profit(_profit(ingest_of(spark, sheets_dir)))
+    return profitability.monthly_profit(_profit(rows_of(spark, sheets_dir)))
 
 
 def route_monthly_profit(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Per lane and month: trips, miles, money and profit per mile."""
-    return profitability.route_monthly_profit(_profit(ingest_of(spark, sheets_dir)))
+    return profitability.route_monthly_profit(_profit(rows_of(spark, sheets_dir)))
 
 
 def route_profit_trend(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Change of each lane's average profit per mile from one month to the next."""
-    return profitability.route_profit_trend(_profit(ingest_of(spark, sheets_dir)))
+    return profitability.route_profit_trend(_profit(rows_of(spark, sheets_dir)))
 
 
 def driver_wait_cost(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Revenue per driver hour of each lane, with and without unpaid waiting."""
-    return profitability.driver_wait_cost(ingest_of(spark, sheets_dir).loads)
+    return profitability.driver_wait_cost(loads_of(spark, sheets_dir).loads)
 
 
 def fanout_inflation(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -172,17 +189,17 @@ def childless_loads(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def monthly_expenses(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Spending per receipt month and category."""
-    return expenses.monthly_expenses(ingest_of(spark, sheets_dir).expense_rows)
+    return expenses.monthly_expenses(rows_of(spark, sheets_dir).expense_rows)
 
 
 def category_share(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """All-time spending per category and its share of the total."""
-    return expenses.category_share(expenses.monthly_expenses(ingest_of(spark, sheets_dir).expense_rows))
+    return expenses.category_share(expenses.monthly_expenses(rows_of(spark, sheets_dir).expense_rows))
 
 
 def category_spend(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """All-time Food and Maintenance totals."""
-    return expenses.category_spend(expenses.monthly_expenses(ingest_of(spark, sheets_dir).expense_rows))
+    return expenses.category_spend(expenses.monthly_expenses(rows_of(spark, sheets_dir).expense_rows))
 
 
 def expense_details(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -193,7 +210,7 @@ def expense_details(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def trip_expense_breakdown(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Category totals of the trips to the default destination on the default date."""
-    ing = ingest_of(spark, sheets_dir)
+    ing = rows_of(spark, sheets_dir)
     return expenses.trip_expense_breakdown(ing.expense_rows, ing.loads)
 
 
@@ -210,18 +227,18 @@ def load_expense_drilldown(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def route_expense_mix(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Non-fuel spending per lane and category."""
-    ing = ingest_of(spark, sheets_dir)
+    ing = rows_of(spark, sheets_dir)
     return expenses.route_expense_mix(ing.expense_rows, ing.loads)
 
 
 def fuel_price_by_month(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Gallons, spend and price per gallon per purchase month."""
-    return expenses.fuel_price_by_month(ingest_of(spark, sheets_dir).fuel_rows)
+    return expenses.fuel_price_by_month(rows_of(spark, sheets_dir).fuel_rows)
 
 
 def fuel_price_by_location(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Price per gallon at each purchase location; dearest first."""
-    return expenses.fuel_price_by_location(ingest_of(spark, sheets_dir).fuel_rows)
+    return expenses.fuel_price_by_location(rows_of(spark, sheets_dir).fuel_rows)
 
 
 # Comparison and findings ---------------------------------------------------------
@@ -229,20 +246,20 @@ def fuel_price_by_location(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def representative_trips(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """The LOW, AVG and HIGH trips."""
-    return comparison.representative_trips(_profit(ingest_of(spark, sheets_dir)))
+    return comparison.representative_trips(written_profit(ingest_of(spark, sheets_dir)))
 
 
 def trip_expense_coverage(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Expense rows of each representative trip."""
     ing = ingest_of(spark, sheets_dir)
-    picks = comparison.representative_trips(_profit(ing))
+    picks = comparison.representative_trips(written_profit(ing))
     return comparison.trip_expense_coverage(picks, ing.expense_rows)
 
 
 def trip_expense_comparison(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """What the representative trips spent per expense category."""
     ing = ingest_of(spark, sheets_dir)
-    return comparison.trip_expense_comparison(comparison.representative_trips(_profit(ing)), ing.expense_rows)
+    return comparison.trip_expense_comparison(comparison.representative_trips(written_profit(ing)), ing.expense_rows)
 
 
 def profit_extremes(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -252,20 +269,20 @@ def profit_extremes(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def loss_diagnosis(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Costs of the least profitable load when it lost money."""
-    return comparison.loss_diagnosis(_profit(ingest_of(spark, sheets_dir)))
+    return comparison.loss_diagnosis(written_profit(ingest_of(spark, sheets_dir)))
 
 
 def loss_causes(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """The largest cost of every trip that lost money."""
     ing = ingest_of(spark, sheets_dir)
-    return profitability.loss_causes(_profit(ing), ing.expense_rows)
+    return profitability.loss_causes(written_profit(ing), ing.expense_rows)
 
 
 def insights(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Findings as sentences with their figures."""
     ing = ingest_of(spark, sheets_dir)
     spend = expenses.category_spend(expenses.monthly_expenses(ing.expense_rows))
-    return comparison.insights(_profit(ing), spend)
+    return comparison.insights(written_profit(ing), spend)
 
 
 # Data quality -------------------------------------------------------------------
@@ -285,13 +302,13 @@ def trip_key_collisions(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def unmatched_trip_texts(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Orphan trip texts by frequency, with a likely intended key."""
-    ing = ingest_of(spark, sheets_dir)
+    ing = rows_of(spark, sheets_dir)
     return quality.unmatched_trip_texts(ing.orphans, ing.key_map)
 
 
 def violation_counts(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Violations per table, column and rule."""
-    return quality.violation_counts(ingest_of(spark, sheets_dir).violations)
+    return quality.violation_counts(rows_of(spark, sheets_dir).violations)
 
 
 def child_date_anomalies(spark: SparkSession, sheets_dir: str) -> DataFrame:
@@ -302,7 +319,7 @@ def child_date_anomalies(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def category_spellings(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Categories typed in several ways."""
-    return quality.category_spellings(ingest_of(spark, sheets_dir).expense_rows)
+    return quality.category_spellings(rows_of(spark, sheets_dir).expense_rows)
 
 
 # Approximate -------------------------------------------------------------------
@@ -310,17 +327,17 @@ def category_spellings(spark: SparkSession, sheets_dir: str) -> DataFrame:
 
 def approx_route_profit_quantiles(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Approximate quartiles of profit per mile per lane."""
-    return approx.approx_route_profit_quantiles(_profit(ingest_of(spark, sheets_dir)))
+    return approx.approx_route_profit_quantiles(_profit(rows_of(spark, sheets_dir)))
 
 
 def approx_category_amount_quantiles(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Approximate median and 90th percentile receipt per category."""
-    return approx.approx_category_amount_quantiles(ingest_of(spark, sheets_dir).expense_rows)
+    return approx.approx_category_amount_quantiles(rows_of(spark, sheets_dir).expense_rows)
 
 
 def approx_active_lanes_by_month(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Approximate distinct lanes and destinations per month."""
-    return approx.approx_active_lanes_by_month(ingest_of(spark, sheets_dir).loads)
+    return approx.approx_active_lanes_by_month(loads_of(spark, sheets_dir).loads)
 
 
 # Models -------------------------------------------------------------------------
@@ -333,5 +350,5 @@ def trip_loss_model(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """
     from haulbook.models.trip_loss import held_out_predictions
 
-    predictions, _ = held_out_predictions(_profit(ingest_of(spark, sheets_dir)))
+    predictions, _ = held_out_predictions(written_profit(ingest_of(spark, sheets_dir)))
     return predictions
