@@ -50,7 +50,14 @@ def per_load_child_totals(loads: DataFrame, fuel_stops: DataFrame, expenses: Dat
         F.count(F.lit(1)).alias("n_expenses"),
         F.sum("amount").alias("other_expenses"),
     )
-    joined = loads.select("load_id").join(fuel, "load_id", "left").join(other, "load_id", "left")
+    return costs_of_all(loads, fuel, other)
+
+
+def costs_of_all(loads: DataFrame, *costs: DataFrame) -> DataFrame:
+    """Child counts and sums of every load, from frames that hold some of them for some loads."""
+    joined = loads.select("load_id")
+    for part in costs:
+        joined = joined.join(part, "load_id", "left")
     zero = F.lit(0)
     return joined.select(
         "load_id",
@@ -69,9 +76,13 @@ def load_profitability(
 
     Unordered; ``order_newest_first`` gives the report order.
     """
+    return profit_after_costs(loads, per_load_child_totals(loads, fuel_stops, expenses), cost_mode)
+
+
+def profit_after_costs(loads: DataFrame, totals: DataFrame, cost_mode: str = EXACT) -> DataFrame:
+    """``load_profitability`` from the child counts and sums of every load."""
     if cost_mode not in (EXACT, FANOUT):
         raise ValueError(f"unknown cost_mode {cost_mode!r}")
-    totals = per_load_child_totals(loads, fuel_stops, expenses)
     fuel, gallons, other = F.col("fuel_cost"), F.col("gallons"), F.col("other_expenses")
     if cost_mode == FANOUT:
         fuel_times = F.greatest(F.col("n_expenses"), F.lit(1))

@@ -330,6 +330,15 @@ def approx_route_profit_quantiles(spark: SparkSession, sheets_dir: str) -> DataF
     return approx.approx_route_profit_quantiles(_profit(rows_of(spark, sheets_dir)))
 
 
+def lane_spread_by_period(spark: SparkSession, sheets_dir: str, target: str | None = None) -> DataFrame:
+    """Save one summary of profit per mile per lane and month; answer months, quarters and years from these."""
+    path = f"{target or new_run_dir(spark, 'lane_spread')}/lane_months"
+    approx.save_lane_months(_profit(rows_of(spark, sheets_dir)), path)
+    # The month is text, not the date that Spark would read from the folder's name.
+    summaries = spark.read.schema("pickup_location string, dropoff_location string, trips bigint, sketch binary, month string")
+    return approx.lane_spread_by_period(summaries.parquet(path))
+
+
 def approx_category_amount_quantiles(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """Approximate median and 90th percentile receipt per category."""
     return approx.approx_category_amount_quantiles(rows_of(spark, sheets_dir).expense_rows)

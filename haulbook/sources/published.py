@@ -44,8 +44,8 @@ ID_COLUMNS = {"loads": "load_id", "fuel_stops": "fuel_id", "expenses": "expense_
 
 PUBLISHED, ORPHANED, QUARANTINED, BLANK = "published", "orphaned", "quarantined", "blank"
 
-# Computes a report from the published loads, fuel stops and expenses.
-Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+# Costs per load, kept by bucket of loads for snapshots that report them.
+LOAD_COSTS = "load_costs"
 
 
 class Overtaken(RuntimeError):
@@ -97,6 +97,7 @@ class Snapshot:
     root: str
     number: int
     run_id: str
+    name: str | None = None
 
     def buckets(self) -> DataFrame:
         """``table_name``, ``bucket``, ``run``, rows by status, and ``before``: published rows in earlier buckets."""
@@ -121,8 +122,26 @@ class Snapshot:
         own = (F.col("_before") + F.col("place")).alias(ID_COLUMNS[table])
         if table == "loads":
             return rows.select(own, *COLUMNS[table])
+        return self.with_load_id(rows).select(own, "load_id", *COLUMNS[table])
+
+    def with_load_id(self, rows: DataFrame) -> DataFrame:
+        """Rows that name their load by ``load_bucket`` and ``load_place``, with its ``load_id``."""
         linked = rows.join(self._before("loads", "load_bucket", "_loads_before"), "load_bucket")
-        return linked.select(own, (F.col("_loads_before") + F.col("load_place")).alias("load_id"), *COLUMNS[table])
+        return linked.withColumn("load_id", F.col("_loads_before") + F.col("load_place")).drop("_loads_before")
+
+    def _report_path(self, name: str) -> str:
+        return f"{snapshot_dir(self.root, self.run_id)}/reports/{name}"
+
+    def has_report(self, name: str) -> bool:
+        target, fs = _file_system(self.spark, self._report_path(name))
+        return fs.exists(target)
+
+    def report(self, name: str) -> DataFrame:
+        """A report that was committed with this snapshot."""
+        return self.spark.read.parquet(self._report_path(name))
+
+    def write_report(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self._report_path(name))
 
     def quarantine(self) -> DataFrame:
         """Rejected rows: ``table_name``, ``src_row``, ``cells`` (text in sheet order) and ``problems``."""
@@ -166,11 +185,14 @@ def write_buckets(
     return spark.read.parquet(path)
 
 
-def write_reports(snapshot: Snapshot, reports: dict[str, Report]) -> None:
-    """Compute reports from a snapshot's tables and store them as part of it."""
+# Computes a report from a snapshot and, if there is one, the snapshot it follows.
+Report = Callable[[Snapshot, Snapshot | None], DataFrame]
+
+
+def write_reports(snapshot: Snapshot, parent: Snapshot | None, reports: dict[str, Report]) -> None:
+    """Compute reports in the given order and store each as part of the snapshot."""
     for name, report in reports.items():
-        found = report(*[snapshot.table(t) for t in TABLES])
-        found.write.mode("overwrite").parquet(f"{snapshot_dir(snapshot.root, snapshot.run_id)}/reports/{name}")
+        snapshot.write_report(name, report(snapshot, parent))
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -210,14 +232,14 @@ def _create_once(spark: SparkSession, path: str, text: str) -> bool:
 def commit(snapshot: Snapshot) -> None:
     """Make a snapshot the newest, or raise ``Overtaken`` when its number is taken."""
     path = f"{snapshot.root.rstrip('/')}/{COMMITS}/{snapshot.number:012d}.json"
-    entry = {"number": snapshot.number, "run_id": snapshot.run_id, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    entry = {"number": snapshot.number, "run_id": snapshot.run_id, "name": snapshot.name, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
     if not _create_once(snapshot.spark, path, json.dumps(entry)):
         raise Overtaken(f"snapshot {snapshot.number} of {snapshot.root} was committed by another run")
 
 
 def discard(spark: SparkSession, root: str, run_id: str) -> None:
     """Remove what an uncommitted run wrote. Only the job that began the run may do so."""
-    for path in (*[run_path(root, t, run_id) for t in TABLES], snapshot_dir(root, run_id)):
+    for path in (*[run_path(root, t, run_id) for t in (*TABLES, LOAD_COSTS)], snapshot_dir(root, run_id)):
         target, fs = _file_system(spark, path)
         fs.delete(target, True)
 
@@ -228,8 +250,8 @@ def commits(spark: SparkSession, root: str) -> list[Snapshot]:
     target, fs = _file_system(spark, path)
     if not fs.exists(target):
         return []
-    log = spark.read.schema("number bigint, run_id string").json(path)
-    return [Snapshot(spark, root, r["number"], r["run_id"]) for r in log.orderBy("number").collect()]
+    log = spark.read.schema("number bigint, run_id string, name string").json(path)
+    return [Snapshot(spark, root, r["number"], r["run_id"], r["name"]) for r in log.orderBy("number").collect()]
 
 
 def latest(spark: SparkSession, root: str) -> Snapshot | None:
