@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from functools import cache, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +52,23 @@ def money_text(x: Column) -> Column:
     return x.cast(T.DecimalType(38, 2)).cast(T.StringType())
 
 
+@cache
+def _case_folding() -> tuple[dict[str, str], dict[str, str]]:
+    """Unicode's full case folding, from Python's own: letters that fold to one letter, and to several."""
+    folds = {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c.casefold() != c}
+    return {c: f for c, f in folds.items() if len(f) == 1}, {c: f for c, f in folds.items() if len(f) > 1}
+
+
+def fold_case(c: Column | str) -> Column:
+    """Text without case, by full Unicode folding: ``Maß`` equals ``MASS``, and both forms of a Greek sigma are one."""
+    c = F.col(c) if isinstance(c, str) else c
+    single, longer = _case_folding()
+    folded = F.translate(c, "".join(single), "".join(single.values()))
+    spelled_out = reduce(lambda text, fold: F.replace(text, F.lit(fold[0]), F.lit(fold[1])), longer.items(), folded)
+    return F.when(c.rlike(f"[{''.join(longer)}]"), spelled_out).otherwise(folded)
+
+
 def fold_case_trim(c: Column | str) -> Column:
-    """Text without white space at both ends and without case: ``ß`` equals ``SS``."""
+    """Text without white space at both ends and without case."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.replace(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")), F.lit("ß"), F.lit("ss"))
+    return fold_case(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))

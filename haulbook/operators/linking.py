@@ -19,6 +19,8 @@ from haulbook.operators.ids import dense_ids
 EMPTY_PROBLEMS = "cast(array() as array<struct<column_name:string,rule:string>>)"
 # The day and the place that a trip text names.
 DAY_AND_PLACE = r"(?s)^([0-9/-]+) to (.+)\z"
+# Longest dropoff of a valid load.
+MAX_PLACE_LENGTH = 255
 
 
 def valid_loads(checked_loads: DataFrame) -> DataFrame:
@@ -135,6 +137,56 @@ def _place(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def mended_trips(orphans: DataFrame, loads: DataFrame) -> DataFrame:
+    """Skipped rows whose trip text has a slip that leaves only one load it can mean.
+
+    ``loads`` are the valid loads with ``load_id`` and ``trip``. A text has to
+    name a real day and a place. It means the last load of that day to this
+    place, spaces at the ends and case aside. Where no load at all went to this
+    place, one letter may be missing, added or wrong, unless loads of that day
+    went to several such places. Returns the rows of ``orphans`` that could be
+    mended, with ``mended_trip`` and ``load_id``.
+    """
+    text = F.trim("trip")
+    named = orphans.select("trip").distinct().select(
+        "trip",
+        date_value(F.regexp_extract(text, DAY_AND_PLACE, 1)).alias("load_date"),
+        _place(F.regexp_extract(text, DAY_AND_PLACE, 2)).alias("place"),
+    ).where("load_date is not null")
+    last = loads.where(F.col("dropoff_location").isNotNull()).groupBy(_place(F.col("dropoff_location")).alias("place"), "load_date").agg(
+        F.max(F.struct("load_id", F.col("trip").alias("mended_trip"))).alias("load")
+    )
+    exact = named.join(last, ["place", "load_date"]).select("trip", "load")
+    places = last.select("place").distinct()
+    unknown = named.join(places, "place", "left_anti")
+    alike = similar_places(unknown.select("place").distinct(), places)
+    near = (
+        unknown.join(alike, "place")
+        .join(last.withColumnRenamed("place", "known_place"), ["known_place", "load_date"])
+        .groupBy("trip")
+        .agg(F.max("load").alias("load"), F.count(F.lit(1)).alias("places"))
+        .where("places = 1")
+        .select("trip", "load")
+    )
+    return orphans.join(exact.unionByName(near), "trip").select("table_name", "src_row", "trip", "load.mended_trip", "load.load_id")
+
+
+def similar_places(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs ``place``, ``known_place`` that differ by one letter missing, added or wrong.
+
+    Two such names share a form with at most one letter left out, so they meet
+    in a join on these forms. Names too long for any load's place are left out.
+    """
+
+    def forms(places: DataFrame, name: str) -> DataFrame:
+        cut = "transform(sequence(0, length(place)), i -> if(i = 0, place, concat(left(place, i - 1), substr(place, i + 1))))"
+        return places.select(F.col("place").alias(name), F.explode(F.array_distinct(F.expr(cut))).alias("form"))
+
+    short = typed.where(F.length("place") <= MAX_PLACE_LENGTH + 1)
+    met = forms(short, "place").join(forms(known, "known_place"), "form").select("place", "known_place").distinct()
+    return met.where(F.levenshtein("place", "known_place") == 1)
+
+
 def constraint_violations(checked_loads: DataFrame, linked_fuel: DataFrame, linked_expenses: DataFrame) -> DataFrame:
     """Every broken parsing or table rule, by sheet row and column.
 

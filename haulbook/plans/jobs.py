@@ -18,6 +18,7 @@ from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, SHEET_COLUMNS
 from haulbook.session import new_run_dir
 from haulbook.sources import published as pub
 from haulbook.sources.csv_export import read_csv_text, read_sheet_export, write_csv
+from haulbook.sources.database_dump import read_dump, write_dump
 from haulbook.sources.sheets import SheetTabs, read_sheet, read_sheets
 
 
@@ -69,6 +70,19 @@ def publish_counts(spark: SparkSession, target: str, run_id: str | None = None)
     )
 
 
+def database_dump(spark: SparkSession, sheets_dir: str, target: str | None = None) -> DataFrame:
+    """Publish, then write the tables as a script that rebuilds them in a PostgreSQL database.
+
+    The script lies under ``<target>/dump``. Returns its data lines with
+    ``table_name`` and ``row_id``, as read back from the files.
+    """
+    target = target or new_run_dir(spark, "database")
+    publish_clean_tables(spark, sheets_dir, f"{target}/published")
+    snapshot = pub.snapshot_of(spark, f"{target}/published")
+    write_dump({t: snapshot.table(t) for t in TABLE_ORDER}, f"{target}/dump")
+    return read_dump(spark, f"{target}/dump")
+
+
 def full_refresh(
     spark: SparkSession, sheets_dir: str, target: str | None = None, raise_on_reject: bool = False
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbook.operators import approx, comparison, expenses, linking, profitability, quality
+from haulbook.operators import approx, comparison, expenses, linking, profitability, quality, restatement, shared_costs
 from haulbook.operators.cleaning import clean_expenses as _clean_expenses
 from haulbook.operators.cleaning import clean_fuel_stops as _clean_fuel_stops
 from haulbook.operators.cleaning import clean_loads as _clean_loads
@@ -184,6 +184,19 @@ def childless_loads(spark: SparkSession, sheets_dir: str) -> DataFrame:
     return profitability.childless_loads(ing.loads, ing.fuel_rows, ing.expense_rows)
 
 
+def profit_after_shared_costs(spark: SparkSession, sheets_dir: str) -> DataFrame:
+    """What each load earns once costs linked to no trip are shared among the month's loads."""
+    ing = ingest_of(spark, sheets_dir)
+    costs = shared_costs.skipped_costs(ing.linked_fuel, ing.linked_expenses)
+    return shared_costs.profit_after_shared_costs(written_profit(ing), costs)
+
+
+def restated_profit(old: SheetTabs, new: SheetTabs) -> DataFrame:
+    """Loads whose figures differ between two exports of the tabs, and by how much."""
+    reports = [_profit(Ingest(tabs, numbered=False)).withColumnRenamed("load_id", "src_row") for tabs in (old, new)]
+    return restatement.profit_restatements(*reports)
+
+
 # Expenses and fuel --------------------------------------------------------------
 
 
