@@ -167,7 +167,8 @@ def distinct_texts(
     )
     local = _merge(entries, keep == "largest", trie_bytes, complete=False)
     keyed = local.withColumns({"size": F.octet_length("text"), "hash": F.xxhash64("text")})
-    owned = keyed.repartition("size", "hash").sortWithinPartitions("size", "hash").drop("size", "hash")
+    # Texts are only compared where length and hash are the same.
+    owned = keyed.repartition("size", "hash").sortWithinPartitions("size", "hash", "text").drop("size", "hash")
     return _merge(owned, keep == "largest", trie_bytes, complete=True)
 
 

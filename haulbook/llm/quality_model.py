@@ -65,16 +65,20 @@ class Features:
 
 
 def featurize(texts: list[str | None], metadata: np.ndarray) -> Features:
-    """Features of whole texts: distinct words by hash, then structure and metadata."""
+    """Features of whole texts: distinct words by hash, then structure and metadata.
+
+    Words that share a bucket add up, so a row has at most one entry per bucket, however long its text.
+    """
     index, value, size = [], [], []
     for text, extra in zip(texts, metadata):
         raw = (text or "").encode("utf-8", "replace")
         words = raw.lower().split()
         distinct = set(words)
-        buckets = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % WORD_BUCKETS
+        hashes = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % WORD_BUCKETS
+        buckets, uses = np.unique(hashes, return_counts=True)
         dense = [*structure(raw, len(words), len(distinct)), *extra, 1.0]
         index += [buckets, np.arange(WORD_BUCKETS, WORD_BUCKETS + len(dense))]
-        value += [np.full(len(buckets), 1 / np.sqrt(max(len(buckets), 1))), np.array(dense)]
+        value += [uses / np.sqrt(max(len(distinct), 1)), np.array(dense)]
         size.append(len(buckets) + len(dense))
     return Features(np.concatenate(index), np.concatenate(value), np.array(size))
 

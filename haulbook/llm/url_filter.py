@@ -3,6 +3,10 @@
 Rules for hosts and paths come first; the longest rule that fits decides. All
 other addresses get the verdict of a logistic regression on hashed character
 n-grams of host and path, learned from a small table of labelled addresses.
+
+The model recognises new addresses by words it has seen, whole or in part. It
+can't know unwanted words that are unlike all in the table; pass a longer table
+to ``learn_url_model`` to cover them.
 """
 
 from __future__ import annotations
