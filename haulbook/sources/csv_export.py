@@ -30,10 +30,10 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> None:
     """Write ``df`` as headered CSV. ``single_file`` only for bounded reports."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS, compression=compression).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -67,10 +67,11 @@ def read_sheet_export(spark: SparkSession, path: str, sheet: str, work_dir: str)
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_at"),
         *[F.col(f"`{h}`").alias(c) for h, c in zip(headings, SHEET_COLUMNS[sheet])],
-    ).write.parquet(f"{work_dir}/{sheet}")
+    ).write.option("compression", "zstd").parquet(f"{work_dir}/{sheet}")
     cells = spark.read.parquet(f"{work_dir}/{sheet}")
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = cells.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
     starts = files.select("_file", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     place = F.col("_before") + F.col("_at") - F.col("_first") + 2
-    return cells.join(starts, "_file").select(place.alias("src_row"), *SHEET_COLUMNS[sheet])
+    # One small row per file: the cells stay where they are.
+    return cells.join(F.broadcast(starts), "_file").select(place.alias("src_row"), *SHEET_COLUMNS[sheet])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from haulbook.plans.jobs import publish_clean_tables, publish_csv_export
+from haulbook.sources.csv_export import read_sheet_export
 from haulbook.sources.published import read_published
 
 LOADS = """Dropoff Location,Load Date,Dispatcher,Pickup Location,Total Miles,Revenue,Is Drop and Hook,Wait Time Hours,Notes
@@ -52,3 +53,13 @@ def test_a_missing_file_or_heading_leaves_the_last_snapshot(spark, small_dir, tm
     with pytest.raises(Exception, match="expense_sheet"):
         publish_csv_export(spark, _exports(tmp_path / "in", expenses), target)
     assert read_published(spark, target, "loads").count() == before
+
+
+def test_numbering_rows_leaves_cells_in_place(spark, tmp_path, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read_sheet_export(spark, f"{_exports(tmp_path / 'in')}/load_sheet.csv", "load_sheet", str(tmp_path / "cells")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
