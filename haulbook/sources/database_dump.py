@@ -20,13 +20,16 @@ and a run that stops midway leaves the database empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulbook.sources.jdbc import PARENT_FIRST, TABLE_DDL
 
-# Rows of one COPY statement.
+# Most rows of one COPY statement.
 BLOCK_ROWS = 65_536
 
 
@@ -58,18 +61,20 @@ def copy_lines(table: DataFrame) -> DataFrame:
 
 
 def _write_table(name: str, table: DataFrame, path: str) -> None:
-    """Write the lines in blocks of consecutive ids, each between its COPY statement and the end mark."""
-    rows = copy_lines(table).withColumn("block", F.floor((F.col("row_id") - 1) / BLOCK_ROWS)).withColumn("part", F.lit(1))
-    columns = ", ".join(table.columns)
-    frame = F.array(
-        F.struct(F.lit(0).alias("part"), F.lit(f"COPY {name} ({columns}) FROM stdin WITH (ENCODING 'UTF8');").alias("line")),
-        F.struct(F.lit(2).alias("part"), F.lit("\\.").alias("line")),
-    )
-    marks = rows.select("block").distinct().select(F.lit(0).cast("bigint").alias("row_id"), "block", F.explode(frame).alias("mark"))
-    marks = marks.select("row_id", "mark.line", "block", "mark.part")
-    ordered = rows.unionByName(marks).repartition("block").sortWithinPartitions("block", "part", "row_id")
+    """Write each task's lines where they are, in blocks between a COPY statement and the end mark."""
+    statement = f"COPY {name} ({', '.join(table.columns)}) FROM stdin WITH (ENCODING 'UTF8');"
+    block_rows = BLOCK_ROWS
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                lines = batch.column(0).slice(start, block_rows)
+                marks = [pa.array([text], lines.type) for text in (statement, "\\.")]
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([marks[0], lines, marks[1]])], ["line"])
+
+    framed = copy_lines(table).select("line").mapInArrow(blocks, "line string")
     # One file per task: a limit on rows per file would cut blocks in two.
-    ordered.select("line").write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
 def _write_script(spark: SparkSession, text: str, path: str) -> None:

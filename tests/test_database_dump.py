@@ -76,3 +76,11 @@ def test_unfinished_dump_creates_nothing(spark, tables):
     with pytest.raises(Exception, match="lost"):
         database_dump.write_dump(tables | {"expenses": failing}, path)
     assert not list(Path(path).glob("0_tables*/part-*"))
+
+
+def test_lines_are_written_where_the_rows_are(spark, tables):
+    """Each task writes a file of its own: the rows are not brought together first."""
+    path = f"{shared_dir(spark)}/haulbook-tests/dump-{uuid.uuid4().hex[:8]}"
+    database_dump.write_dump(tables | {"loads": tables["loads"].coalesce(1).repartition(2)}, path)
+    assert len(list(Path(path).glob("1_loads/part-*"))) == 2
+    assert len(_run(path)[1]["loads"]) == 8
