@@ -301,7 +301,11 @@ def fanout_inflation(loads: DataFrame, fuel_stops: DataFrame, expenses: DataFram
 
 def childless_loads(loads: DataFrame, fuel_stops: DataFrame, expenses: DataFrame) -> DataFrame:
     """Loads lacking fuel purchases, receipts or both."""
-    totals = per_load_child_totals(loads, fuel_stops, expenses)
+    return childless_by_totals(loads, per_load_child_totals(loads, fuel_stops, expenses))
+
+
+def childless_by_totals(loads: DataFrame, totals: DataFrame) -> DataFrame:
+    """``childless_loads`` from the child counts of every load."""
     return (
         loads.select("load_id", "load_date", "dropoff_location")
         .join(totals.select("load_id", "n_fuel_stops", "n_expenses"), "load_id")

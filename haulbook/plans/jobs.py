@@ -7,12 +7,14 @@ folder. Without a target, a fresh folder under the cluster's shared folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.operators import comparison, expenses, profitability, quality
 from haulbook.plans import publishing
-from haulbook.plans.ingest import TABLE_ORDER
+from haulbook.plans.ingest import TABLE_ORDER, stager
 from haulbook.plans.queries import ingest_of, written_profit
 from haulbook.schema import EXPENSE_SHEET, FUEL_SHEET, LOAD_SHEET, SHEET_COLUMNS, SHEETS
 from haulbook.session import new_run_dir
@@ -22,6 +24,10 @@ from haulbook.sources.database_dump import read_dump, write_dump
 from haulbook.sources.sheets import SheetTabs, read_sheet, read_sheets
 
 
+# Reports of a run that are computed at the same time.
+REPORTS_AT_ONCE = 6
+
+
 class RefreshRejected(RuntimeError):
     """Raised by ``full_refresh`` when a rule is broken; nothing was published."""
 
@@ -193,13 +199,16 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
 
     snapshot = pub.snapshot_of(spark, f"{target}/published")
     loads, fuel, exp = (snapshot.table(t) for t in TABLE_ORDER)
-    profit_path = f"{target}/reports/load_profitability"
-    profitability.order_newest_first(profitability.load_profitability(loads, fuel, exp)).write.mode("overwrite").parquet(profit_path)
-    profit = spark.read.parquet(profit_path)
+    # Several reports rest on these three, so each is computed once.
+    totals = stager(spark, new_run_dir(spark, "report-totals"))("load_totals", profitability.per_load_child_totals(loads, fuel, exp))
+    stage = stager(spark, f"{target}/reports")
+    profit, multiplied = (
+        stage(name, profitability.order_newest_first(profitability.profit_after_costs(loads, totals, mode)))
+        for name, mode in (("load_profitability", profitability.EXACT), ("load_profitability_fanout", profitability.FANOUT))
+    )
     monthly = expenses.monthly_expenses(exp)
     routes = profitability.route_performance(profit)
     spend = expenses.category_spend(monthly)
-    multiplied = profitability.load_profitability(loads, fuel, exp, cost_mode=profitability.FANOUT)
     picks = comparison.representative_trips(profit)
     reports = {
         "monthly_expenses": monthly,
@@ -209,7 +218,6 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
         "category_share": expenses.category_share(monthly),
         "destination_ranking": profitability.destination_ranking(routes),
         "trip_expense_breakdown": expenses.trip_expense_breakdown(exp, loads),
-        "load_profitability_fanout": profitability.order_newest_first(multiplied),
         "route_performance_fanout": profitability.route_performance(multiplied),
         "route_monthly_profit": profitability.route_monthly_profit(profit),
         "route_profit_trend": profitability.route_profit_trend(profit),
@@ -228,14 +236,13 @@ def report_run(spark: SparkSession, sheets_dir: str, target: str | None = None)
         "insights": comparison.insights(profit, spend),
         "lowest_profit_trips": profitability.lowest_profit_trips(profit),
         "monthly_profit": profitability.monthly_profit(profit),
-        "childless_loads": profitability.childless_loads(loads, fuel, exp),
+        "childless_loads": profitability.childless_by_totals(loads, totals),
         "child_date_anomalies": quality.child_date_anomalies(loads, fuel, exp),
     }
-    written = [("load_profitability", profit_path)]
-    for name, df in reports.items():
-        path = f"{target}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, path))
+    # Most reports keep only some of the cores busy, so several are computed at a time.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        list(pool.map(stage, reports, reports.values()))
+    written = [(name, f"{target}/reports/{name}") for name in ("load_profitability", "load_profitability_fanout", *reports)]
     write_csv(spark.read.parquet(f"{target}/reports/trip_comparison_summary"), f"{target}/reports/trip_comparison_summary_csv", single_file=True)
     written.append(("trip_comparison_summary_csv", f"{target}/reports/trip_comparison_summary_csv"))
     out = None
