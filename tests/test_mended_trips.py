@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.text import trip_key
 from haulbook.operators import linking
-from haulbook.plans.publishing import MENDED_TRIPS, publish_mended, publish_tabs
+from haulbook.plans.publishing import MENDED_TRIPS, publish_edits, publish_mended, publish_tabs
 from haulbook.session import shared_dir
 from haulbook.sources import published as pub
 from haulbook.sources.sheets import SheetTabs, read_sheets
@@ -71,3 +71,6 @@ def test_publishing_equals_mended_sheets(spark, odd_dir):
         assert ours == theirs
     trips = {r.load_id: r.trip for r in snapshot.table("loads").select("load_id", trip_key("load_date", "dropoff_location").alias("trip")).collect()}
     assert all(trips[r.load_id] == r.mended_trip for r in mended)
+    # The sheets still hold the slips, so these rows count as edited.
+    edited = {r.table_name: r.edited for r in publish_edits(spark, root, tabs).collect()}
+    assert edited == {"loads": 0} | {t: len(rows) for t, rows in texts.items()}
